@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import audits, marts, paging, requests
 from roadpulse.operators import layout_replay
-from roadpulse.operators.silver import accident_weather_join
-from roadpulse.operators.silver import silver_accidents as silver_accidents_of
-from roadpulse.operators.silver import silver_weather as silver_weather_of
+from roadpulse.operators import silver as silver_ops
 from roadpulse.plans.context import REQUEST_LOG, Deliveries
 from roadpulse.sources import manifest
 
@@ -82,10 +80,10 @@ def silver_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.silver_drop_counts(Deliveries(spark, tables_dir).bronze)
 
 
-def accident_weather_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accident_weather_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each incident row paired with the weather rows of the same ID."""
     d = Deliveries(spark, tables_dir)
-    return accident_weather_join(d.accidents, d.weather)
+    return silver_ops.accident_weather_join(d.accidents, d.weather)
 
 
 def join_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,4 +211,4 @@ def weather_impact_with_snapshot_overlap(spark: SparkSession, tables_dir: str) -
     """The weather impact mart over bronze as the original layout leaves it."""
     d = Deliveries(spark, tables_dir)
     copied = layout_replay.with_copies(d.bronze, layout_replay.one_run_copies(d.accepted))
-    return marts.weather_impact_on_severity(silver_accidents_of(copied), silver_weather_of(copied))
+    return marts.weather_impact_on_severity(silver_ops.silver_accidents(copied), silver_ops.silver_weather(copied))
