@@ -23,6 +23,9 @@ DELIVERY_RECORDS = "accident_reports"
 LOAD_LOG = "landed_days"
 REQUEST_LOG = "api_requests"
 
+# Most delivery files whose accepted list is kept as a local relation.
+LOCAL_MANIFEST_LIMIT = 100_000
+
 
 class Deliveries:
     """Input tables of one run and the bronze and silver layers over them."""
@@ -30,6 +33,7 @@ class Deliveries:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.accepted_is_small = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -48,7 +52,20 @@ class Deliveries:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return accepted_deliveries(self.delivery_files)
+        """Accepted deliveries, one row per file.
+
+        The list is read once and kept as a local relation, so every plan
+        that joins records to it carries a literal table instead of
+        re-deriving it (with its own shuffles) from the listing.  It has
+        one row per delivery file, not per record; past
+        ``LOCAL_MANIFEST_LIMIT`` files it stays a distributed plan.
+        """
+        plan = accepted_deliveries(self.delivery_files)
+        rows = plan.limit(LOCAL_MANIFEST_LIMIT + 1).collect()
+        self.accepted_is_small = len(rows) <= LOCAL_MANIFEST_LIMIT
+        if not self.accepted_is_small:
+            return plan
+        return self.spark.createDataFrame(rows, plan.schema)
 
     @cached_property
     def layout(self) -> list[BronzeColumn]:
@@ -56,7 +73,8 @@ class Deliveries:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return bronze_from_records(self.records, self.accepted, self.layout)
+        accepted = self.accepted
+        return bronze_from_records(self.records, accepted, self.layout, self.accepted_is_small)
 
     @cached_property
     def accidents(self) -> DataFrame:

@@ -143,4 +143,40 @@ temporal_analysis_accidents AS (
            count(*) AS nb_accidents, avg("Severity") AS avg_severity,
            sum("Distance_mi_") AS total_distance, avg(duration_min) AS avg_duration_min
     FROM calendar_features GROUP BY 1, 2, 3, 4, 5, 6
+),
+training_set AS (
+    SELECT a."ID", a."Severity", a."City", a."State", a."Country", a."Timezone",
+           w."Temperature_F_", w."Humidity_pct_", w."Visibility_mi_", w."Wind_Speed_mph_"
+    FROM silver_accidents a JOIN silver_weather w ON a."ID" = w."ID"
+    WHERE a."Severity" IS NOT NULL AND a."City" IS NOT NULL AND a."State" IS NOT NULL
+      AND a."Country" IS NOT NULL AND a."Timezone" IS NOT NULL
+      AND w."Temperature_F_" IS NOT NULL AND NOT isnan(w."Temperature_F_")
+      AND w."Humidity_pct_" IS NOT NULL AND NOT isnan(w."Humidity_pct_")
+      AND w."Visibility_mi_" IS NOT NULL AND NOT isnan(w."Visibility_mi_")
+      AND w."Wind_Speed_mph_" IS NOT NULL AND NOT isnan(w."Wind_Speed_mph_")
+),
+train_test_split AS (
+    SELECT *, CASE WHEN CAST('0x' || substr(md5('42:' || "ID"), 1, 8) AS UBIGINT) % 100 >= 80 THEN 'test' ELSE 'train' END AS split
+    FROM training_set
+),
+category_index AS (
+    SELECT column_name, value,
+           CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value ASC) - 1 AS INTEGER) AS index,
+           n_rows
+    FROM (
+        SELECT column_name, value, count(*) AS n_rows FROM (
+            SELECT 'City' AS column_name, "City" AS value FROM train_test_split WHERE split = 'train'
+            UNION ALL SELECT 'State', "State" FROM train_test_split WHERE split = 'train'
+            UNION ALL SELECT 'Country', "Country" FROM train_test_split WHERE split = 'train'
+            UNION ALL SELECT 'Timezone', "Timezone" FROM train_test_split WHERE split = 'train'
+        ) GROUP BY 1, 2
+    )
+),
+indexed_split AS (
+    SELECT t.*, c.index AS city_idx, s.index AS state_idx, k.index AS country_idx, z.index AS timezone_idx
+    FROM train_test_split t
+    LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'City') c ON t."City" = c.value
+    LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'State') s ON t."State" = s.value
+    LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'Country') k ON t."Country" = k.value
+    LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'Timezone') z ON t."Timezone" = z.value
 )

@@ -59,22 +59,24 @@ def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
     return [BronzeColumn(c, tuple(sorted(raws[c]))) for c in ordered]
 
 
-def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[BronzeColumn] | None = None) -> DataFrame:
+def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[BronzeColumn] | None = None,
+                        accepted_is_small: bool = False) -> DataFrame:
     """Map delivery records of accepted files to bronze rows.
 
     One output row per record whose ``source_file`` is an accepted delivery,
     repeats included; nothing is deduplicated or required and values are
-    copied unchanged.
+    copied unchanged.  The accepted-file list (one row per file) is
+    broadcast; pass ``accepted_is_small`` when its size is already known to
+    be bounded, otherwise it is counted first.
     """
     if layout is None:
         layout = bronze_layout(accepted)
-    files = broadcast_if_small(
-        accepted.select(
-            F.col("file_name").alias("_file"),
-            F.col(DELIVERY_DATE).alias("_day"),
-            F.col("raw_names").alias("_raw_names"),
-        )
+    files = accepted.select(
+        F.col("file_name").alias("_file"),
+        F.col(DELIVERY_DATE).alias("_day"),
+        F.col("raw_names").alias("_raw_names"),
     )
+    files = F.broadcast(files) if accepted_is_small else broadcast_if_small(files)
     joined = records.join(files, records["source_file"] == files["_file"], "inner")
     available = set(records.columns)
     cols = []

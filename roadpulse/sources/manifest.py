@@ -68,6 +68,19 @@ def delivery_manifest(delivery_files: DataFrame) -> DataFrame:
     )
 
 
+def _cleaned_header(header):
+    return F.transform(F.split(header, ",", -1), clean_header_name_col)
+
+
+def has_collision(header) -> "F.Column":
+    """True when two names of a header clean to the same column name.
+
+    Evaluated per listed file on its header array, so it needs no shuffle.
+    """
+    cleaned = _cleaned_header(header)
+    return F.coalesce(F.size(F.array_distinct(cleaned)) < F.size(cleaned), F.lit(False))
+
+
 def header_names(delivery_files: DataFrame) -> DataFrame:
     """One row per name of every non-NULL header, with its cleaned form.
 
@@ -75,21 +88,23 @@ def header_names(delivery_files: DataFrame) -> DataFrame:
     collides (another name of the same header cleans to the same name).
     """
     exploded = delivery_files.where(F.col("header").isNotNull()).select(
-        "file_name", F.posexplode(F.split("header", ",", -1)).alias("pos", "raw_name")
+        "file_name",
+        _cleaned_header(F.col("header")).alias("_cleaned"),
+        F.posexplode(F.split("header", ",", -1)).alias("pos", "raw_name"),
     )
-    cleaned = exploded.select(
+    clean = clean_header_name_col(F.col("raw_name"))
+    return exploded.select(
         "file_name",
         (F.col("pos") + 1).cast("int").alias("position"),
         "raw_name",
-        clean_header_name_col(F.col("raw_name")).alias("clean_name"),
+        clean.alias("clean_name"),
+        (F.size(F.filter("_cleaned", lambda x: x == clean)) > 1).alias("collides"),
     )
-    same_clean = Window.partitionBy("file_name", "clean_name")
-    return cleaned.withColumn("collides", F.count(F.lit(1)).over(same_clean) > 1)
 
 
 def header_collisions(delivery_files: DataFrame) -> DataFrame:
     """File names whose header has at least one colliding clean name."""
-    return header_names(delivery_files).where("collides").select("file_name").distinct()
+    return delivery_files.where(has_collision(F.col("header"))).select("file_name")
 
 
 def accepted_deliveries(delivery_files: DataFrame) -> DataFrame:
@@ -98,14 +113,14 @@ def accepted_deliveries(delivery_files: DataFrame) -> DataFrame:
     Columns: file_name, received_at, situation_date, raw_names (the header
     names in file order) and is_newest (latest date among these files).
     """
-    manifest = delivery_manifest(delivery_files).where("accepted")
-    headers = delivery_files.select(
-        "file_name", F.split("header", ",", -1).alias("raw_names")
-    )
-    accepted = (
-        manifest.join(headers, "file_name")
-        .join(header_collisions(delivery_files), "file_name", "left_anti")
-        .select("file_name", "received_at", "situation_date", "raw_names")
+    date = _name_date(F.col("file_name"))
+    accepted = delivery_files.where(
+        F.col("file_name").endswith(".csv")
+        & (F.length("file_name") >= MIN_NAME_LENGTH)
+        & date.isNotNull()
+        & ~has_collision(F.col("header"))
+    ).select(
+        "file_name", "received_at", date.alias("situation_date"), F.split("header", ",", -1).alias("raw_names")
     )
     latest = F.max("situation_date").over(Window.partitionBy())
     return accepted.withColumn("is_newest", F.col("situation_date") == latest)
@@ -144,19 +159,17 @@ def header_drift(delivery_files: DataFrame) -> DataFrame:
     without repeats), same_order (shared names keep the baseline's relative
     order) and has_collision.
     """
-    manifest = delivery_manifest(delivery_files).where("accepted").select("file_name", "situation_date")
-    names = header_names(delivery_files)
-    per_file = names.groupBy("file_name").agg(
-        F.sort_array(F.collect_list(F.struct("position", "clean_name"))).alias("_cols"),
-        F.max(F.col("collides").cast("int")).alias("_collide"),
+    files = delivery_manifest(delivery_files).where("accepted").join(
+        delivery_files.select("file_name", "header"), "file_name"
     ).select(
         "file_name",
-        F.transform("_cols", lambda s: s["clean_name"]).alias("names"),
-        (F.col("_collide") == 1).alias("has_collision"),
+        "situation_date",
+        F.when(F.col("header").isNotNull(), _cleaned_header(F.col("header"))).alias("names"),
+        has_collision(F.col("header")).alias("has_collision"),
     )
-    files = manifest.join(per_file, "file_name", "left")
-    first = Window.orderBy("situation_date")
-    with_base = files.withColumn("base", F.first("names").over(first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    # One row per accepted file: the baseline window spans the listing only.
+    first = Window.orderBy("situation_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_base = files.withColumn("base", F.first("names").over(first))
     names_col = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     base_col = F.coalesce(F.col("base"), F.array().cast("array<string>"))
     shared_in_file = F.filter(names_col, lambda n: F.array_contains(base_col, n))
