@@ -112,7 +112,9 @@ class BronzeStream:
     def start(self, files_per_batch: int = 10, available_now: bool = True) -> StreamingQuery:
         """Start consuming arrivals; ``available_now`` processes what is there and stops."""
         arrivals = (self.spark.readStream.schema(LISTING_SCHEMA)
-                    .option("maxFilesPerTrigger", files_per_batch).parquet(self.arrivals_dir))
+                    .option("maxFilesPerTrigger", files_per_batch)
+                    .option("recursiveFileLookup", "true")
+                    .parquet(self.arrivals_dir))
         writer = arrivals.writeStream.foreachBatch(self.land_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
