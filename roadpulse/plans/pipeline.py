@@ -242,7 +242,8 @@ def full_refresh_run(spark: SparkSession, tables_dir: str, gold: TableSink | Non
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every layer, from bronze through the marts and the model split."""
     d = Deliveries(spark, tables_dir)
-    split = severity.hash_split(severity.training_set(d.accidents, d.weather))
+    accidents, weather = d.accidents, d.weather
+    split = severity.hash_split(severity.training_set(accidents, weather))
     split_counts = split.agg(F.array(*[
         F.struct(F.lit(side).alias("dataset"), F.count(F.when(F.col("split") == side, 1)).alias("n_rows"))
         for side in ("train", "test")
@@ -253,13 +254,13 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     parts = [
         rows("bronze", d.bronze),
-        rows("silver_accidents", d.accidents),
-        rows("silver_weather", d.weather),
-        audits.join_row_count(d.accidents, d.weather).select(
+        rows("silver_accidents", accidents),
+        rows("silver_weather", weather),
+        audits.join_row_count(accidents, weather).select(
             F.lit("accident_weather_join").alias("dataset"), F.col("source_rows").alias("n_rows")
         ),
-        *[rows(name, df) for name, df in marts_from_silver(d.accidents, d.weather).items()],
-        rows("training_set", severity.training_set(d.accidents, d.weather)),
+        *[rows(name, df) for name, df in marts_from_silver(accidents, weather).items()],
+        rows("training_set", severity.training_set(accidents, weather)),
         split_counts,
     ]
     out = parts[0]

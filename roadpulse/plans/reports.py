@@ -104,16 +104,19 @@ def approx_duration_quantiles_by_day(spark: SparkSession, tables_dir: str) -> Da
 
 # --- marts ----------------------------------------------------------------
 
-def build_marts(d: Deliveries) -> dict[str, DataFrame]:
-    """The four gold marts of a run, by name."""
+def build_marts(d: Deliveries, accidents: DataFrame | None = None, weather: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four gold marts of a run, by name (from given silver frames, or the run's own)."""
+    accidents = d.accidents if accidents is None else accidents
+    weather = d.weather if weather is None else weather
     return {
-        marts.SEVERITY_BY_CITY_DAY_WEATHER: marts.severity_by_city_day_weather(d.accidents, d.weather),
-        marts.ACCIDENTS_BY_HOUR_AND_STATE: marts.accidents_by_hour_and_state(d.accidents),
-        marts.WEATHER_IMPACT_ON_SEVERITY: marts.weather_impact_on_severity(d.accidents, d.weather),
-        marts.TEMPORAL_ANALYSIS_ACCIDENTS: marts.temporal_analysis_accidents(d.accidents),
+        marts.SEVERITY_BY_CITY_DAY_WEATHER: marts.severity_by_city_day_weather(accidents, weather),
+        marts.ACCIDENTS_BY_HOUR_AND_STATE: marts.accidents_by_hour_and_state(accidents),
+        marts.WEATHER_IMPACT_ON_SEVERITY: marts.weather_impact_on_severity(accidents, weather),
+        marts.TEMPORAL_ANALYSIS_ACCIDENTS: marts.temporal_analysis_accidents(accidents),
     }
 
 
+
 def severity_by_city_day_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean severity, rows, mean temperature and humidity per city, day and weather."""
     d = Deliveries(spark, tables_dir)
@@ -139,15 +142,16 @@ def temporal_analysis_accidents(spark: SparkSession, tables_dir: str) -> DataFra
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mart's summed incident counts against the silver rows it came from."""
     d = Deliveries(spark, tables_dir)
-    joined_rows = audits.join_row_count(d.accidents, d.weather)
-    accident_rows = audits.row_count(d.accidents)
+    accidents, weather = d.accidents, d.weather
+    joined_rows = audits.join_row_count(accidents, weather)
+    accident_rows = audits.row_count(accidents)
     sources = {
         marts.SEVERITY_BY_CITY_DAY_WEATHER: joined_rows,
         marts.ACCIDENTS_BY_HOUR_AND_STATE: accident_rows,
         marts.WEATHER_IMPACT_ON_SEVERITY: joined_rows,
         marts.TEMPORAL_ANALYSIS_ACCIDENTS: accident_rows,
     }
-    return audits.mart_reconciliation(build_marts(d), sources)
+    return audits.mart_reconciliation(build_marts(d, accidents, weather), sources)
 
 
 # --- pages and the request log ---------------------------------------------
@@ -188,7 +192,11 @@ def api_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged request answered against the marts, with each answer's size."""
+    """Every logged request answered against the marts, with each answer's size.
+
+    The four marts and their positions form one plan; Spark reuses the
+    identical shuffles inside it.
+    """
     d = Deliveries(spark, tables_dir)
     return requests.replay_requests(d.table(REQUEST_LOG), build_marts(d), marts.MART_KEYS)
 

@@ -35,6 +35,19 @@ class BronzeColumn:
     raw_names: tuple[str, ...]
 
 
+def _ordered_layout(first_seen: dict[str, tuple]) -> list[BronzeColumn]:
+    """Columns from {raw header name: (first date, position)}, in first-appearance order."""
+    firsts: dict[str, tuple] = {}
+    raws: dict[str, list[str]] = {}
+    for raw, key in first_seen.items():
+        clean = clean_header_name(raw)
+        raws.setdefault(clean, []).append(raw)
+        if clean not in firsts or key < firsts[clean]:
+            firsts[clean] = key
+    ordered = sorted(firsts, key=lambda c: firsts[c])
+    return [BronzeColumn(c, tuple(sorted(raws[c]))) for c in ordered]
+
+
 def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
     """Bronze columns in first-appearance order over deliveries sorted by date.
 
@@ -47,16 +60,18 @@ def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
         .agg(F.min(F.struct(DELIVERY_DATE, "pos")).alias("first"))
         .collect()
     )
-    firsts: dict[str, tuple] = {}
-    raws: dict[str, list[str]] = {}
-    for row in names:
-        clean = clean_header_name(row["raw_name"])
-        key = (row["first"][DELIVERY_DATE], row["first"]["pos"])
-        raws.setdefault(clean, []).append(row["raw_name"])
-        if clean not in firsts or key < firsts[clean]:
-            firsts[clean] = key
-    ordered = sorted(firsts, key=lambda c: firsts[c])
-    return [BronzeColumn(c, tuple(sorted(raws[c]))) for c in ordered]
+    return _ordered_layout({r["raw_name"]: (r["first"][DELIVERY_DATE], r["first"]["pos"]) for r in names})
+
+
+def bronze_layout_from_rows(accepted_rows) -> list[BronzeColumn]:
+    """:func:`bronze_layout` for an accepted-file list already on the driver."""
+    first_seen: dict[str, tuple] = {}
+    for row in accepted_rows:
+        for pos, raw in enumerate(row["raw_names"] or []):
+            key = (row[DELIVERY_DATE], pos)
+            if raw not in first_seen or key < first_seen[raw]:
+                first_seen[raw] = key
+    return _ordered_layout(first_seen)
 
 
 def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[BronzeColumn] | None = None,
@@ -79,22 +94,32 @@ def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[Br
     files = F.broadcast(files) if accepted_is_small else broadcast_if_small(files)
     joined = records.join(files, records["source_file"] == files["_file"], "inner")
     available = set(records.columns)
-    cols = []
+    exprs = []
     for column in layout:
         candidates = [
-            F.when(F.array_contains("_raw_names", raw), F.col(f"`{record_column_name(raw)}`"))
+            f"CASE WHEN array_contains(_raw_names, {_sql_string(raw)}) THEN {_sql_ident(record_column_name(raw))} END"
             for raw in column.raw_names
             if record_column_name(raw) in available
         ]
         if not candidates:
-            value = F.lit(None).cast("string")
+            value = "CAST(NULL AS STRING)"
         elif len(candidates) == 1:
             value = candidates[0]
         else:
-            value = F.coalesce(*candidates)
-        cols.append(value.cast("string").alias(column.name))
-    cols.append(F.col("_day").alias(DELIVERY_DATE))
-    return joined.select(*cols)
+            value = f"coalesce({', '.join(candidates)})"
+        exprs.append(f"CAST({value} AS STRING) AS {_sql_ident(column.name)}")
+    exprs.append(f"_day AS {DELIVERY_DATE}")
+    # One expression list for the whole projection: a single call into the
+    # JVM however many columns the deliveries carry.
+    return joined.selectExpr(*exprs)
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def bronze_column_names(layout: list[BronzeColumn]) -> list[str]:

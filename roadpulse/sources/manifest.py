@@ -107,11 +107,12 @@ def header_collisions(delivery_files: DataFrame) -> DataFrame:
     return delivery_files.where(has_collision(F.col("header"))).select("file_name")
 
 
-def accepted_deliveries(delivery_files: DataFrame) -> DataFrame:
+def accepted_deliveries(delivery_files: DataFrame, with_newest: bool = True) -> DataFrame:
     """Deliveries that bronze loads: valid name and no header collision.
 
     Columns: file_name, received_at, situation_date, raw_names (the header
-    names in file order) and is_newest (latest date among these files).
+    names in file order) and, unless ``with_newest`` is false, is_newest
+    (latest date among these files).
     """
     date = _name_date(F.col("file_name"))
     accepted = delivery_files.where(
@@ -122,6 +123,8 @@ def accepted_deliveries(delivery_files: DataFrame) -> DataFrame:
     ).select(
         "file_name", "received_at", date.alias("situation_date"), F.split("header", ",", -1).alias("raw_names")
     )
+    if not with_newest:
+        return accepted
     latest = F.max("situation_date").over(Window.partitionBy())
     return accepted.withColumn("is_newest", F.col("situation_date") == latest)
 
