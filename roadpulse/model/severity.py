@@ -189,15 +189,14 @@ def majority_baseline(split_rows: DataFrame, scored_test: DataFrame) -> DataFram
 
 def forest_pipeline(seed: int = FOREST_SEED) -> Pipeline:
     """Indexers, assembler, scaler and the 100-tree forest, as one Spark ML pipeline."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="skip", stringOrderType="frequencyDesc")
-        for c in CATEGORIES
-    ]
+    # One indexer for all four columns: a single pass over the training rows.
+    indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_idx" for c in CATEGORIES],
+                            handleInvalid="skip", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features_raw")
     scaler = StandardScaler(inputCol="features_raw", outputCol="features", withMean=False, withStd=True)
     forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=NUM_TREES,
                                     maxDepth=MAX_DEPTH, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, scaler, forest])
+    return Pipeline(stages=[indexer, assembler, scaler, forest])
 
 
 @dataclass
@@ -236,8 +235,11 @@ def train_and_evaluate(split_rows: DataFrame, seed: int = FOREST_SEED, show: boo
         if show:
             sample = scored.select("City", "Temperature_F_", "Humidity_pct_", LABEL, "prediction").limit(10).collect()
             log.info("predictions:\n%s", "\n".join(str(r) for r in sample))
-        n_train = fitted.train.count()
-        n_test = fitted.test.count()
+        sizes = cached.agg(
+            F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
+            F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
+        ).first()
+        n_train, n_test = sizes["n_train"], sizes["n_test"]
         f1 = weighted_f1(scored).first()
         n_scored = f1["n"] or 0
         report = cached.sparkSession.createDataFrame(
