@@ -9,7 +9,6 @@ jobs read only the record columns they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.operators import audits, marts, paging, requests
 from roadpulse.operators import layout_replay
