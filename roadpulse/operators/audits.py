@@ -152,3 +152,48 @@ def mart_reconciliation(marts: dict[str, DataFrame], source_rows: dict[str, Data
             F.coalesce(F.sum("src"), F.lit(0)).cast("long").alias("source_rows"),
         ))
     return _union_all(frames)
+
+
+def record_revisions(bronze: DataFrame) -> DataFrame:
+    """Incident IDs delivered on more than one day, and whether they were revised.
+
+    Feeds re-send records with a revised severity or end time; silver keeps
+    every copy, so these IDs multiply in the accident-weather join.  Columns:
+    ID, n_rows, n_deliveries, first_delivery, last_delivery,
+    n_severity_values and n_end_time_values (distinct non-NULL raw texts)
+    and revised (either count above one).
+    """
+    per_id = bronze.where(F.col("ID").isNotNull()).groupBy("ID").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("situation_date").alias("n_deliveries"),
+        F.min("situation_date").alias("first_delivery"),
+        F.max("situation_date").alias("last_delivery"),
+        F.count_distinct("Severity").alias("n_severity_values"),
+        F.count_distinct("End_Time").alias("n_end_time_values"),
+    )
+    return per_id.where(F.col("n_deliveries") > 1).withColumn(
+        "revised", (F.col("n_severity_values") > 1) | (F.col("n_end_time_values") > 1)
+    )
+
+
+LABEL_COLUMNS = ("City", "Weather_Condition")
+
+
+def label_variants(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    """Group-key labels that differ only in case or surrounding spaces.
+
+    The marts compare ``City`` and ``Weather_Condition`` exactly, so such
+    variants become separate groups.  One row per column and normalised
+    label (lower case, trimmed) with more than one raw spelling: the
+    spellings (sorted), their number and the silver rows carrying them.
+    """
+    pairs = accidents.select(F.lit("City").alias("column_name"), F.col("City").alias("value")).unionByName(
+        weather.select(F.lit("Weather_Condition").alias("column_name"), F.col("Weather_Condition").alias("value"))
+    ).where(F.col("value").isNotNull())
+    spelled = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    grouped = spelled.groupBy("column_name", F.lower(F.trim("value")).alias("normalized")).agg(
+        F.sort_array(F.collect_list("value")).alias("variants"),
+        F.count(F.lit(1)).cast("int").alias("n_variants"),
+        F.sum("n").cast("long").alias("n_rows"),
+    )
+    return grouped.where(F.col("n_variants") > 1)

@@ -57,6 +57,11 @@ def severity_text_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.severity_text_profile(Deliveries(spark, tables_dir).bronze)
 
 
+def record_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident IDs delivered on more than one day, and whether their severity or end time changed."""
+    return audits.record_revisions(Deliveries(spark, tables_dir).bronze)
+
+
 # --- silver -----------------------------------------------------------------
 
 def silver_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +96,12 @@ def join_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.join_fanout(d.accidents, d.weather)
 
 
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City and weather labels that differ only in case or surrounding spaces."""
+    d = Deliveries(spark, tables_dir)
+    return audits.label_variants(d.accidents, d.weather)
+
+
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour, calendar parts, weekday, weekend flag and duration per incident row."""
     return marts.calendar_features(Deliveries(spark, tables_dir).accidents)
