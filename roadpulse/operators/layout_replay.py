@@ -1,6 +1,6 @@
-"""How many copies of each delivery day the original folder layout stores.
+"""How many copies of each delivery day the legacy folder layout stores.
 
-The original loader wrote every day to its own folder, except the newest
+The legacy loader wrote every day to its own folder, except the newest
 delivery day, whose folder received all days loaded so far; its silver step
 then read every folder.  Older days were therefore read more than once.
 This module computes the number of stored copies per day from the delivery

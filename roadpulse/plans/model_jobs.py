@@ -39,7 +39,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reference_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training rows with ``split`` from a seeded random draw per row, as the original loader did."""
+    """Training rows with ``split`` from a seeded random draw per row, as the legacy loader did."""
     return severity.random_split(_rows(spark, tables_dir))
 
 

@@ -211,22 +211,22 @@ def api_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.replay_requests(d.table(REQUEST_LOG), build_marts(d), marts.MART_KEYS)
 
 
-# --- the original loader's folder layout -------------------------------------
+# --- the legacy loader's folder layout -------------------------------------
 
 def reference_layout_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copies of each delivery day silver would read after one run of the original loader."""
+    """Copies of each delivery day silver would read after one run of the legacy loader."""
     d = Deliveries(spark, tables_dir)
     return layout_replay.copies_report(d.bronze, layout_replay.one_run_copies(d.accepted))
 
 
 def daily_run_snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copies of each delivery day after the original loader ran at every arrival."""
+    """Copies of each delivery day after the legacy loader ran at every arrival."""
     d = Deliveries(spark, tables_dir)
     return layout_replay.copies_report(d.bronze, layout_replay.daily_run_copies(d.accepted))
 
 
 def weather_impact_with_snapshot_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weather impact mart over bronze as the original layout leaves it."""
+    """The weather impact mart over bronze as the legacy layout leaves it."""
     d = Deliveries(spark, tables_dir)
     copied = layout_replay.with_copies(d.bronze, layout_replay.one_run_copies(d.accepted))
     return marts.weather_impact_on_severity(silver_ops.silver_accidents(copied), silver_ops.silver_weather(copied))

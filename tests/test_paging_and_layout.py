@@ -67,7 +67,7 @@ def test_replay_matches_paging(spark):
 
 
 def _brute_force_daily_runs(files):
-    """Simulate the original loader after every arrival: folder -> set of days it holds."""
+    """Simulate the legacy loader after every arrival: folder -> set of days it holds."""
     folders: dict[dt.date, set] = {}
     received = []
     for name, day, _ in sorted(files, key=lambda f: (f[2], f[0])):
