@@ -52,6 +52,12 @@ def parse_event_date(col: Column) -> Column:
     return F.when(col.rlike(_DATE_PREFIX_RE), F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
 
 
+def leading_date(col: Column) -> Column:
+    """Date written in the first ten characters as ``yyyy-MM-dd``, whatever follows; else NULL."""
+    head = F.substring(col, 1, 10)
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+
+
 def parse_local_timestamp(col: Column) -> Column:
     """Zone-less timestamp from ``yyyy-MM-dd[( |T)HH:mm:ss[.fff]]``, else NULL.
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.parsing import parse_decimal, parse_event_date, parse_severity
+from roadpulse.functions.parsing import leading_date, parse_decimal, parse_severity
 from roadpulse.operators.silver import ACCIDENT_REQUIRED, WEATHER_READINGS, WEATHER_REQUIRED, all_present
 
 SILVER_ACCIDENTS = "silver_accidents"
@@ -86,7 +86,7 @@ def join_fanout(accidents: DataFrame, weather: DataFrame) -> DataFrame:
 
 def bronze_day_counts(bronze: DataFrame) -> DataFrame:
     """Per delivery day: rows, distinct non-NULL IDs, NULL IDs and late records."""
-    accident_day = parse_event_date(F.col("Start_Time"))
+    accident_day = leading_date(F.col("Start_Time"))
     return bronze.groupBy("situation_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("ID").alias("n_ids"),

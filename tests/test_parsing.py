@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.names import clean_header_name, clean_header_name_col, record_column_name
 from roadpulse.functions.parsing import (
     duration_minutes,
+    leading_date,
     parse_decimal,
     parse_event_date,
     parse_local_timestamp,
@@ -43,6 +44,11 @@ def test_event_date(spark):
     assert got == [dt.date(2024, 1, 5)] * 3 + [None, None, None, None]
 
 
+def test_leading_date_ignores_what_follows(spark):
+    got = one_column(spark, ["2024-01-05x", "2024-01-05 10:00:00", "2024-02-30", "2024-1-05 1", None], leading_date)
+    assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None]
+
+
 def test_local_timestamp_hour(spark):
     got = one_column(spark, ["2024-01-05 07:30:00", "2024-01-05T23:59:59.123", "2024-01-05", "2024-01-05 25:00:00", "N/A"],
                      lambda c: F.hour(parse_local_timestamp(c)))
