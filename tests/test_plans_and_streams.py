@@ -82,3 +82,23 @@ def test_resume_writes_only_uncommitted_days(spark, small_dir):
     got = {r.situation_date for r in ingest.ingest_resume_after_stop(spark, small_dir).collect()}
     want = {r.situation_date for r in ingest.pending_deliveries(spark, small_dir).collect()}
     assert got == want
+
+
+def test_landing_listing_reads_names_times_and_headers(spark, tmp_path: Path):
+    from roadpulse.sources.delivery_csv import landing_listing
+
+    # Made-up landing folder: two deliveries and a note.
+    (tmp_path / "01-01-2024.csv").write_text("ID,Humidity(%)\nA-1,50\n")
+    (tmp_path / "02-01-2024.csv").write_text("Humidity(%),ID\n60,A-2\n")
+    (tmp_path / "notes.txt").write_text("hello\n")
+    got = {r.file_name: r.header for r in landing_listing(spark, str(tmp_path)).collect()}
+    assert got == {"01-01-2024.csv": "ID,Humidity(%)", "02-01-2024.csv": "Humidity(%),ID", "notes.txt": None}
+
+
+def test_landing_listing_keeps_repeated_header_names(spark, tmp_path: Path):
+    from roadpulse.sources.delivery_csv import landing_listing
+
+    # Made-up delivery whose header repeats a name after cleaning.
+    (tmp_path / "17-02-2024.csv").write_text("ID,Wind_Speed(mph),Wind Speed(mph)\nA-1,5,\n")
+    got = landing_listing(spark, str(tmp_path)).first()
+    assert got.header == "ID,Wind_Speed(mph),Wind Speed(mph)"
