@@ -151,5 +151,6 @@ class BronzeStore:
         days = self.days(columns)
         if days is None:
             return
-        rows = days.where(F.col(DELIVERY_DATE) <= F.lit(as_of)).hint("rebalance")
-        rows.write.mode("overwrite").parquet(self.snapshot_path)
+        # Stored day files are already sized by the day writes, so the copy
+        # keeps their splits instead of shuffling all of bronze again.
+        days.where(F.col(DELIVERY_DATE) <= F.lit(as_of)).write.mode("overwrite").parquet(self.snapshot_path)
