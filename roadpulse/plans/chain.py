@@ -44,7 +44,7 @@ STATUS_FAILED = "failed"
 
 
 class StageFailed(RuntimeError):
-    """A pipeline stage, or part of one, failed."""
+    """A stage of the chain, or part of one, failed."""
 
 
 def catalog_sink(spark: SparkSession, database: str) -> CatalogSink:
