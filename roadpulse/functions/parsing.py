@@ -14,18 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whitespace and ISO control characters stripped around a severity text.
-_EDGE_JUNK = r"^[\s\x00-\x1F\x7F]+|[\s\x00-\x1F\x7F]+$"
+_EDGE_JUNK = r"^[\s\x00-\x1F\x7F]+|[\s\x00-\x1F\x7F]+\z"
 # Severity: optional sign, digits, optional '.' and digits.
-_SEVERITY_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_SEVERITY_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal reading: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A date in the first ten characters, followed by nothing, a space or 'T'.
-_DATE_PREFIX_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
+_DATE_PREFIX_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\z)"
 # A full timestamp: date, space or 'T', time, optional fraction; or a date alone.
-_TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+_TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # A wall-clock time with a space separator and an optional fraction.
-_SPACE_TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_SPACE_TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def parse_severity(col: Column) -> Column:
@@ -55,7 +55,7 @@ def parse_event_date(col: Column) -> Column:
 def leading_date(col: Column) -> Column:
     """Date written in the first ten characters as ``yyyy-MM-dd``, whatever follows; else NULL."""
     head = F.substring(col, 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_local_timestamp(col: Column) -> Column:

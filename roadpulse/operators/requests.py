@@ -44,7 +44,7 @@ OUTCOME_INVALID_PARAMS = "invalid_params"
 def _integer_param(text: Column, default: int) -> Column:
     return (
         F.when(text.isNull(), F.lit(default).cast("long"))
-        .when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
+        .when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("long"))
     )
 
 

@@ -27,7 +27,7 @@ REASON_UNLISTED = "unlisted"
 
 
 def _name_date(file_name):
-    stem = F.regexp_extract(file_name, r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv$", 1)
+    stem = F.regexp_extract(file_name, r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv\z", 1)
     return F.when(stem != "", F.try_to_date(stem, "dd-MM-yyyy"))
 
 

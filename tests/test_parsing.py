@@ -44,6 +44,12 @@ def test_event_date(spark):
     assert got == [dt.date(2024, 1, 5)] * 3 + [None, None, None, None]
 
 
+def test_trailing_line_breaks_are_not_ignored(spark):
+    assert one_column(spark, ["0\n", "12 "], parse_decimal) == [None, 12.0]
+    assert one_column(spark, ["2024-01-05\n", "2024-01-05"], parse_event_date) == [None, dt.date(2024, 1, 5)]
+    assert one_column(spark, ["2024-01-05 10:00:00\n"], lambda c: F.hour(parse_local_timestamp(c))) == [None]
+
+
 def test_leading_date_ignores_what_follows(spark):
     got = one_column(spark, ["2024-01-05x", "2024-01-05 10:00:00", "2024-02-30", "2024-1-05 1", None], leading_date)
     assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None]
