@@ -60,3 +60,33 @@ def test_severity_and_decimal_agree(spark, texts):
             assert row[1] != row[1], text
         else:
             assert row[1] == want, text
+
+
+PARAM_TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list("0123456789-+. \nabx")), max_size=6),
+    st.integers(-200, 2000).map(str),
+)
+
+
+def python_param(text, default):
+    if text is None:
+        return default
+    if re.fullmatch(r"-?[0-9]+", text):
+        value = int(text)
+        return value if -(2 ** 63) <= value < 2 ** 63 else None
+    return None
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(PARAM_TEXT, PARAM_TEXT), min_size=1, max_size=20))
+def test_request_parameters_agree(spark, params):
+    from roadpulse.operators.requests import validate_requests
+
+    rows = [(i, "/temporal-analysis", o, n) for i, (o, n) in enumerate(params)]
+    log = spark.createDataFrame(rows, "request_id long, endpoint string, offset_param string, limit_param string")
+    got = {r.request_id: (r.page_offset, r.page_limit, r.outcome) for r in validate_requests(log).collect()}
+    for i, (o, n) in enumerate(params):
+        offset, limit = python_param(o, 0), python_param(n, 10)
+        ok = offset is not None and limit is not None and offset >= 0 and 0 <= limit <= 100
+        assert got[i] == (offset, limit, "ok" if ok else "invalid_params"), (o, n)
