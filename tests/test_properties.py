@@ -90,3 +90,53 @@ def test_request_parameters_agree(spark, params):
         offset, limit = python_param(o, 0), python_param(n, 10)
         ok = offset is not None and limit is not None and offset >= 0 and 0 <= limit <= 100
         assert got[i] == (offset, limit, "ok" if ok else "invalid_params"), (o, n)
+
+
+def _two(n):
+    return f"{n:02d}"
+
+
+TIME_TEXT = st.one_of(
+    st.none(),
+    st.builds(
+        lambda y, mo, d, sep, h, mi, s, frac, tail: f"{y}-{_two(mo)}-{_two(d)}{sep}{_two(h)}:{_two(mi)}:{_two(s)}{frac}{tail}",
+        st.sampled_from([2023, 2024]), st.integers(0, 13), st.integers(0, 32), st.sampled_from([" ", "T", "x"]),
+        st.integers(0, 25), st.integers(0, 61), st.integers(0, 61), st.sampled_from(["", ".5", ".000000000"]),
+        st.sampled_from(["", "", "\n", " "]),
+    ),
+    st.builds(lambda y, mo, d: f"{y}-{_two(mo)}-{_two(d)}", st.sampled_from([2024]), st.integers(1, 12), st.integers(1, 31)),
+    st.sampled_from(["unknown", "N/A", "-", ""]),
+)
+
+
+def python_timestamp(text, separators):
+    import datetime as dt
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:([" + separators + r"])([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?)?", text)
+    if not m:
+        return None
+    try:
+        day = dt.date(int(m[1]), int(m[2]), int(m[3]))
+        if m[4] is None:
+            return dt.datetime.combine(day, dt.time())
+        return dt.datetime.combine(day, dt.time(int(m[5]), int(m[6]), int(m[7])))
+    except ValueError:
+        return None
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TIME_TEXT, TIME_TEXT), min_size=1, max_size=20))
+def test_time_parsers_agree(spark, pairs):
+    from roadpulse.functions.parsing import duration_minutes, parse_local_timestamp
+
+    df = spark.createDataFrame(pairs, "s string, e string")
+    got = df.select(F.hour(parse_local_timestamp(F.col("s"))), duration_minutes(F.col("s"), F.col("e"))).collect()
+    for (s, e), row in zip(pairs, got):
+        ts = python_timestamp(s, " T")
+        assert row[0] == (ts.hour if ts else None), s
+        a = python_timestamp(s, " ") if s is not None and len(s) > 10 else None
+        b = python_timestamp(e, " ") if e is not None and len(e) > 10 else None
+        want = (b - a).total_seconds() / 60 if a and b else None
+        assert row[1] == want, (s, e)
