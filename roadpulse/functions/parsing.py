@@ -3,7 +3,9 @@
 Every raw field arrives as text and some of it is junk (``x``, ``n/a``,
 ``2024-13-45 25:61:00``).  With ANSI mode on, a plain ``cast`` raises on such
 text, so each parser here validates the text with a regular expression first
-and then uses ``try_cast`` / ``try_to_date``.  All of them are built-in Column
+and then uses ``try_cast``.  Dates are cast from validated ``yyyy-MM-dd``
+text rather than parsed with a pattern, so a session's legacy time-parser
+setting cannot make an invalid date roll over.  All of them are built-in Column
 expressions: they stay inside whole-stage code generation and never call
 Python per row.
 """
@@ -49,13 +51,13 @@ def parse_decimal(col: Column) -> Column:
 
 def parse_event_date(col: Column) -> Column:
     """Calendar date from the first ten characters of a time text, else NULL."""
-    return F.when(col.rlike(_DATE_PREFIX_RE), F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
+    return F.when(col.rlike(_DATE_PREFIX_RE), F.substring(col, 1, 10).try_cast("date"))
 
 
 def leading_date(col: Column) -> Column:
     """Date written in the first ten characters as ``yyyy-MM-dd``, whatever follows; else NULL."""
     head = F.substring(col, 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), head.try_cast("date"))
 
 
 def parse_local_timestamp(col: Column) -> Column:

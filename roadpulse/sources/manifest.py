@@ -27,8 +27,10 @@ REASON_UNLISTED = "unlisted"
 
 
 def _name_date(file_name):
-    stem = F.regexp_extract(file_name, r"^([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv\z", 1)
-    return F.when(stem != "", F.try_to_date(stem, "dd-MM-yyyy"))
+    # dd-MM-yyyy rewritten as yyyy-MM-dd and cast, so no date pattern (and no
+    # session time-parser setting) is involved.
+    iso = F.regexp_replace(file_name, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\.csv\z", "$3-$2-$1")
+    return F.when(file_name.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv\z"), iso.try_cast("date"))
 
 
 def delivery_manifest(delivery_files: DataFrame) -> DataFrame:

@@ -55,6 +55,20 @@ def test_leading_date_ignores_what_follows(spark):
     assert got == [dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None]
 
 
+def test_dates_ignore_legacy_time_parser(spark):
+    policy = spark.conf.get("spark.sql.legacy.timeParserPolicy", "CORRECTED")
+    try:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+        assert one_column(spark, ["2024-13-45 25:61:00", "2024-02-30", "2024-01-05"], parse_event_date) == [
+            None, None, dt.date(2024, 1, 5)]
+        listing = spark.createDataFrame([("31-02-2024.csv",), ("29-02-2024.csv",)], "file_name string")
+        got = {r.file_name: r.situation_date for r in delivery_manifest(
+            listing.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))).collect()}
+        assert got == {"31-02-2024.csv": None, "29-02-2024.csv": dt.date(2024, 2, 29)}
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+
+
 def test_local_timestamp_hour(spark):
     got = one_column(spark, ["2024-01-05 07:30:00", "2024-01-05T23:59:59.123", "2024-01-05", "2024-01-05 25:00:00", "N/A"],
                      lambda c: F.hour(parse_local_timestamp(c)))
