@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.sources.tables import broadcast_if_small
+from roadpulse.sources.tables import BROADCAST_ROW_LIMIT
 
 log = logging.getLogger(__name__)
 
@@ -85,13 +85,29 @@ def category_index(train: DataFrame) -> DataFrame:
     )
 
 
+def _local_if_small(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` as a local relation when it has at most ``BROADCAST_ROW_LIMIT`` rows.
+
+    The frame is computed once here; below the limit the rows (bounded by
+    category cardinality, not by data size) are kept as a literal table so
+    that every later join broadcasts them without recomputing the training
+    rows.  Above it the frame is returned as is, for shuffle joins.
+    """
+    rows = df.limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_ROW_LIMIT:
+        return df, False
+    return df.sparkSession.createDataFrame(rows, df.schema), True
+
+
 def with_indexes(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``<category>_idx`` per category (NULL for a value unseen in training)."""
+    table, small = _local_if_small(index.select("column_name", "value", "index"))
     out = rows
     for c in CATEGORIES:
-        lookup = broadcast_if_small(
-            index.where(F.col("column_name") == c).select(F.col("value").alias(f"_{c}_value"), F.col("index").alias(f"{c}_idx"))
+        lookup = table.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_{c}_value"), F.col("index").alias(f"{c}_idx")
         )
+        lookup = F.broadcast(lookup) if small else lookup
         out = out.join(lookup, out[c] == lookup[f"_{c}_value"], "left").drop(f"_{c}_value")
     return out
 
@@ -139,9 +155,16 @@ def unseen_category_counts(split_rows: DataFrame) -> DataFrame:
     """Test rows per category whose value never occurs among train rows, plus 'any'."""
     train = split_rows.where(F.col("split") == "train")
     test = split_rows.where(F.col("split") == "test")
+    seen_values = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORIES
+    ])).alias("p")).select("p.*").distinct()
+    table, small = _local_if_small(seen_values)
     flagged = test
     for c in CATEGORIES:
-        seen = broadcast_if_small(train.select(F.col(c).alias(f"_{c}_seen")).distinct().withColumn(f"_{c}_hit", F.lit(True)))
+        seen = table.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_{c}_seen"), F.lit(True).alias(f"_{c}_hit")
+        )
+        seen = F.broadcast(seen) if small else seen
         flagged = flagged.join(seen, flagged[c] == seen[f"_{c}_seen"], "left").drop(f"_{c}_seen")
     unseen = {c: F.col(f"_{c}_hit").isNull() for c in CATEGORIES}
     any_unseen = unseen[CATEGORIES[0]]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.model import severity
 from roadpulse.plans.context import Deliveries
-from roadpulse.plans.workspace import new_run_dir
+from roadpulse.plans.workspace import new_run_dir, write_and_read
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +24,16 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return severity.hash_split(_rows(spark, tables_dir))
 
 
+def _written_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split training rows, written once for jobs that read them several times.
+
+    Index, scaling statistics and the scaled rows each read the training
+    rows; building them means two scans of the records and a shuffle join,
+    so the rows are written once and the three steps read that table.
+    """
+    return write_and_read(_split(spark, tables_dir), "training-rows")
+
+
 def _train(split_rows: DataFrame) -> DataFrame:
     return split_rows.where(F.col("split") == "train")
 
@@ -50,14 +60,14 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_scaling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample standard deviation of each model feature over train rows."""
-    split = _split(spark, tables_dir)
+    split = _written_split(spark, tables_dir)
     train = _train(split)
     return severity.scaling_stats(severity.with_indexes(train, severity.category_index(train)))
 
 
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled features f0..f7 of train rows and scorable test rows."""
-    split = _split(spark, tables_dir)
+    split = _written_split(spark, tables_dir)
     train = _train(split)
     index = severity.category_index(train)
     stats = severity.scaling_stats(severity.with_indexes(train, index))
@@ -71,7 +81,7 @@ def unseen_category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def majority_baseline_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted F1 of always predicting the majority train severity."""
-    split = _split(spark, tables_dir)
+    split = _written_split(spark, tables_dir)
     index = severity.category_index(_train(split))
     scored_test = severity.scorable(split, index).where(F.col("split") == "test")
     return severity.majority_baseline(split, scored_test)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -35,3 +35,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/roadpulse/{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new run folder and read it back.
+
+    Cuts the lineage of a frame that several later steps read: they scan
+    the written table instead of recomputing it, and a lost executor costs
+    only the step it was running.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
