@@ -230,11 +230,31 @@ class FittedForest:
     predictions: DataFrame
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` to the cluster's default parallelism when it has fewer partitions.
+
+    Tree training runs one task per partition on every level; a small input
+    stored in a couple of files would otherwise train on a couple of cores.
+    A frame that already has enough partitions is left alone (no shuffle).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED) -> FittedForest:
-    """Fit the pipeline on train rows and score test rows (unseen categories are skipped)."""
+    """Fit the pipeline on train rows and score test rows (unseen categories are skipped).
+
+    The train rows are cached while the stages are fitted (indexing,
+    scaling statistics and every tree level read them again) and released
+    afterwards; the returned predictions are lazy over ``split_rows``.
+    """
     train = split_rows.where(F.col("split") == "train").withColumn(LABEL, F.col(LABEL).cast("int"))
     test = split_rows.where(F.col("split") == "test").withColumn(LABEL, F.col(LABEL).cast("int"))
-    model = forest_pipeline(seed).fit(train)
+    cached = _spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = forest_pipeline(seed).fit(cached)
+    finally:
+        cached.unpersist()
     return FittedForest(model, train, test, model.transform(test))
 
 

@@ -95,13 +95,13 @@ def severity_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def severity_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted severity and its probability for every scored test row."""
-    fitted = severity.fit_forest(_split(spark, tables_dir))
+    fitted = severity.fit_forest(_written_split(spark, tables_dir))
     return severity.prediction_rows(fitted.predictions)
 
 
 def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten scored test rows with their prediction, for a quick look."""
-    fitted = severity.fit_forest(_split(spark, tables_dir))
+    fitted = severity.fit_forest(_written_split(spark, tables_dir))
     return fitted.predictions.select(
         "City", "Temperature_F_", "Humidity_pct_", F.col("Severity").cast("int").alias("Severity"),
         F.col("prediction").cast("double"),
@@ -110,7 +110,7 @@ def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def severity_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest pipeline and save it for reuse; report where and each feature's importance."""
-    fitted = severity.fit_forest(_split(spark, tables_dir))
+    fitted = severity.fit_forest(_written_split(spark, tables_dir))
     path = new_run_dir(spark, "severity-forest")
     fitted.model.write().save(path)
     forest = fitted.model.stages[-1]
