@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import decontamination, language_id, packing, quality_classifier, quality_rules, token_counts, toxicity
+from roadpulse.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from roadpulse.llm.tables import read_table
 
 #: A document with more tokens needs more than one window of a short-context model.
@@ -30,6 +40,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.passage_report(docs, benchmark)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier passage."""
+    return substring_dedup.repeat_report(read_table(spark, tables_dir, "documents"))
+
+
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each web page."""
     return language_id.identify_languages(read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "documents"))
@@ -54,6 +69,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document."""
+    return near_duplicates.near_duplicate_report(read_table(spark, tables_dir, "documents"))
+
+
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether rules and outlier test keep it."""
     return quality_rules.quality_verdicts(read_table(spark, tables_dir, "documents"))
