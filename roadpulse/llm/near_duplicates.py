@@ -84,11 +84,40 @@ def likely_pairs(registers: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.
     for part in np.array_split(able, len(able) // 50_000 + 1):
         x, y = registers[i[part]], registers[j[part]]
         larger, smaller = (x > y).sum(axis=1), (x < y).sum(axis=1)
+        # With fewer equal registers than this no set sizes give a sufficient estimate.
+        close = larger + smaller <= REGISTERS * (1 - 0.8 * LEAST_ESTIMATE)
+        part, larger, smaller = part[close], larger[close], smaller[close]
         estimate = estimated_similarity(larger, smaller, sizes[i[part]].astype(float), sizes[j[part]].astype(float))
         kept[part] = estimate >= LEAST_ESTIMATE
     return kept
 
 
+def pairs_apart(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Likely pairs of a block that are in different groups and agree on no band before the block's own."""
+    label, own, sizes = (block[name].to_numpy() for name in ("label", "own", "size"))
+    registers = np.frombuffer(b"".join(block["registers"].to_pylist()), "<u2").reshape(block.num_rows, REGISTERS)
+    bands = registers.view("<u8")
+    band = block["band"][0].as_py()
+    across = block["low"][0] != block["high"][0]
+    firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(block.num_rows - 1):
+        to = np.arange(at + 1, block.num_rows)
+        to = to[label[to] != label[at]]
+        if across:
+            to = to[own[to] != own[at]]
+        to = to[~(bands[to, :band] == bands[at, :band]).any(axis=1)]
+        to = to[likely_pairs(registers, sizes, np.full(len(to), at), to)]
+        firsts.append(np.full(len(to), at))
+        seconds.append(to)
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets, as sorted hashes, reach the threshold."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared)
+
+
 def summaries(docs: DataFrame) -> DataFrame:
     """Per document: set size, a 128-bit digest of the set, and its registers."""
 
@@ -116,7 +145,7 @@ def summaries(docs: DataFrame) -> DataFrame:
 def _banded(sets: DataFrame) -> DataFrame:
     width = 2 * BAND_REGISTERS
     bands = sets.select("doc_id", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    return bands.select("doc_id", F.xxhash64("band", F.expr(f"substring(registers, band * {width} + 1, {width})")).alias("bucket"))
+    return bands.select("doc_id", "band", F.xxhash64("band", F.expr(f"substring(registers, band * {width} + 1, {width})")).alias("bucket"))
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -151,39 +180,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             sets = [np.unique(hashes[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
             kept = []
             for i, j in zip(places[:n], places[n:], strict=True):
-                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                kept.append(100 * shared >= SIMILAR_PERCENT * (len(sets[i]) + len(sets[j]) - shared))
+                kept.append(similar(sets[i], sets[j]))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(kept))
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _left_apart(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Likely pairs that share a band but no group yet, each once."""
+def _links_left(buckets: DataFrame, labels: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a band but no group yet, as many as it takes to join their groups.
+
+    The documents of a band are dealt into blocks, and every two blocks meet in one
+    task, first with their sketches, then, as far as they have likely partners,
+    with their texts.
+    """
     named = buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).drop("component")
     split = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
     split = split.where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     rows = named.join(split, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rows = rows.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "doc_id", "label")
+    rows = rows.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "other")
     rows = rows.join(sets.select("doc_id", "size", "registers"), "doc_id")
+    block = ["bucket", "low", "high"]
+    # Comparing takes long for few bytes, so the tasks' number is set here rather than by their size.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def with_partners(rows: pa.Table) -> pa.Table:
+        return rows.take(np.unique(np.concatenate(pairs_apart(rows))))
 
-    def pair(block: pa.Table) -> pa.Table:
-        n = block.num_rows
-        label, own, sizes, ids = (block[name].to_numpy() for name in ("label", "own", "size", "doc_id"))
-        registers = np.frombuffer(b"".join(block["registers"].to_pylist()), "<u2").reshape(n, REGISTERS)
-        across = block["low"][0] != block["high"][0]
-        found = []
-        for at in range(n):
-            able = (ids > ids[at]) & (label != label[at]) & (100 * np.minimum(sizes, sizes[at]) >= SIMILAR_PERCENT * np.maximum(sizes, sizes[at]))
-            to = np.flatnonzero(able & (own != own[at]) if across else able)
-            if len(to):
-                to = to[likely_pairs(registers, sizes, np.full(len(to), at), to)]
-                found += [(ids[at], ids[k]) for k in to]
-        pairs = np.array(found, np.int64).reshape(len(found), 2)
-        return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
+    def link(rows: pa.Table) -> pa.Table:
+        first, second = pairs_apart(rows)
+        hashes, begins, ends = shingles(hashed_words(rows["text"].to_pylist(), lower=True))
+        sets = [np.unique(hashes[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+        ids, group = rows["doc_id"].to_pylist(), rows["label"].to_numpy().copy()
+        links = []
+        for i, j in zip(first.tolist(), second.tolist(), strict=True):
+            if group[i] != group[j] and similar(sets[i], sets[j]):
+                links.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+        return pa.table([pa.array([pair[end] for pair in links], pa.int64()) for end in (0, 1)], ["a", "b"])
 
-    return rows.groupBy("bucket", "low", "high").applyInArrow(pair, "a long, b long").distinct()
+    near = rows.repartition(tasks, *block).groupBy(*block).applyInArrow(with_partners, rows.schema)
+    return near.join(texts, "doc_id").repartition(tasks, *block).groupBy(*block).applyInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -199,14 +236,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers")))
     banded = _banded(sets)
     leaders = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    buckets = stored(banded.join(leaders, "bucket").select("bucket", "doc_id", "leader"))
+    buckets = stored(banded.join(leaders, "bucket").select("bucket", "band", "doc_id", "leader"))
     texts = texts_as_bytes(docs).join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = stored(texts.dropDuplicates(["doc_id"]))
     pairs = buckets.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_confirmed(_plausible(pairs, sets), texts))
     labels = connected_components(links)
-    rest = _left_apart(buckets.select("bucket", "doc_id"), labels.withColumnRenamed("node", "doc_id"), sets)
-    labels = connected_components(links.unionByName(_confirmed(rest, texts)))
+    rest = _links_left(buckets.drop("leader"), labels.withColumnRenamed("node", "doc_id"), sets, texts)
+    labels = connected_components(links.unionByName(rest))
     groups = sets.join(labels, sets["doc_id"] == labels["node"], "left")
     groups = groups.select(*digest, F.coalesce("component", "doc_id").alias("component_id"))
     found = summary.join(groups, digest, "left").select(
