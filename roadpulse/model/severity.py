@@ -15,17 +15,18 @@ forest itself uses the equivalent Spark ML stages.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.sources.tables import BROADCAST_ROW_LIMIT
+from roadpulse.plans.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ CATEGORIES = ("City", "State", "Country", "Timezone")
 READINGS = ("Temperature_F_", "Humidity_pct_", "Visibility_mi_", "Wind_Speed_mph_")
 FEATURES = CATEGORIES + READINGS
 LABEL = "Severity"
+CLASS = "severity_class"
 SPLIT_SEED = 42
 TEST_PERCENT = 20
 NUM_TREES = 100
@@ -46,9 +48,9 @@ def training_set(accidents: DataFrame, weather: DataFrame) -> DataFrame:
     NaN readings count as missing.  Columns: ID, Severity, the four
     categories and the four readings.
     """
-    a = accidents.select("ID", LABEL, *CATEGORIES)
-    w = weather.select("ID", *READINGS)
-    return a.join(w, "ID", "inner").dropna(subset=[LABEL, *CATEGORIES, *READINGS])
+    a = accidents.select("ID", LABEL, *CATEGORIES).dropna()
+    w = weather.select("ID", *READINGS).dropna()
+    return a.join(w, "ID", "inner")
 
 
 def hash_split(rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> DataFrame:
@@ -85,29 +87,14 @@ def category_index(train: DataFrame) -> DataFrame:
     )
 
 
-def _local_if_small(df: DataFrame) -> tuple[DataFrame, bool]:
-    """``df`` as a local relation when it has at most ``BROADCAST_ROW_LIMIT`` rows.
-
-    The frame is computed once here; below the limit the rows (bounded by
-    category cardinality, not by data size) are kept as a literal table so
-    that every later join broadcasts them without recomputing the training
-    rows.  Above it the frame is returned as is, for shuffle joins.
-    """
-    rows = df.limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_ROW_LIMIT:
-        return df, False
-    return df.sparkSession.createDataFrame(rows, df.schema), True
-
-
 def with_indexes(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``<category>_idx`` per category (NULL for a value unseen in training)."""
-    table, small = _local_if_small(index.select("column_name", "value", "index"))
+    table = write_and_read(index.select("column_name", "value", "index"), "category-index")
     out = rows
     for c in CATEGORIES:
         lookup = table.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("index").alias(f"{c}_idx")
         )
-        lookup = F.broadcast(lookup) if small else lookup
         out = out.join(lookup, out[c] == lookup[f"_{c}_value"], "left").drop(f"_{c}_value")
     return out
 
@@ -158,13 +145,12 @@ def unseen_category_counts(split_rows: DataFrame) -> DataFrame:
     seen_values = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORIES
     ])).alias("p")).select("p.*").distinct()
-    table, small = _local_if_small(seen_values)
+    table = write_and_read(seen_values, "seen-categories")
     flagged = test
     for c in CATEGORIES:
         seen = table.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_seen"), F.lit(True).alias(f"_{c}_hit")
         )
-        seen = F.broadcast(seen) if small else seen
         flagged = flagged.join(seen, flagged[c] == seen[f"_{c}_seen"], "left").drop(f"_{c}_seen")
     unseen = {c: F.col(f"_{c}_hit").isNull() for c in CATEGORIES}
     any_unseen = unseen[CATEGORIES[0]]
@@ -210,16 +196,28 @@ def majority_baseline(split_rows: DataFrame, scored_test: DataFrame) -> DataFram
     )
 
 
-def forest_pipeline(seed: int = FOREST_SEED) -> Pipeline:
-    """Indexers, assembler, scaler and the 100-tree forest, as one Spark ML pipeline."""
+def forest_pipeline(severities: Sequence[int], seed: int = FOREST_SEED) -> Pipeline:
+    """Indexers, assembler, scaler and the 100-tree forest, as one Spark ML pipeline.
+
+    ``severities`` are the values to tell apart.  The forest numbers them in this
+    order, whatever their size or sign; ``prediction`` holds the value itself.
+    """
     # One indexer for all four columns: a single pass over the training rows.
     indexer = StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_idx" for c in CATEGORIES],
                             handleInvalid="skip", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features_raw")
     scaler = StandardScaler(inputCol="features_raw", outputCol="features", withMean=False, withStd=True)
-    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=NUM_TREES,
-                                    maxDepth=MAX_DEPTH, seed=seed)
-    return Pipeline(stages=[indexer, assembler, scaler, forest])
+    forest = RandomForestClassifier(labelCol=CLASS, featuresCol="features", predictionCol="predicted_class",
+                                    numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=seed)
+    values = ", ".join(f"{float(value)}D" for value in severities)
+    named = SQLTransformer(statement=f"SELECT *, array({values})[int(predicted_class)] AS prediction FROM __THIS__")
+    return Pipeline(stages=[indexer, assembler, scaler, forest, named])
+
+
+def with_class(train: DataFrame, severities: Sequence[int]) -> DataFrame:
+    """Train rows with ``severity_class``, the place of their severity in ``severities``."""
+    values = F.array(*(F.lit(int(value)) for value in severities))
+    return train.withColumn(CLASS, (F.array_position(values, F.col(LABEL).cast("int")) - 1).cast("double"))
 
 
 @dataclass
@@ -231,14 +229,14 @@ class FittedForest:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` to the cluster's default parallelism when it has fewer partitions.
-
-    Tree training runs one task per partition on every level; a small input
-    stored in a couple of files would otherwise train on a couple of cores.
-    A frame that already has enough partitions is left alone (no shuffle).
-    """
+    """Rows dealt by ID over all cores and put in order, so that every fit on them samples alike."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+    return df.repartition(parallelism, "ID").sortWithinPartitions("ID", LABEL, *CATEGORIES, *READINGS)
+
+
+def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
+    """The forest among a fitted pipeline's stages."""
+    return next(stage for stage in model.stages if isinstance(stage, RandomForestClassificationModel))
 
 
 def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED) -> FittedForest:
@@ -252,7 +250,8 @@ def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED) -> FittedForest:
     test = split_rows.where(F.col("split") == "test").withColumn(LABEL, F.col(LABEL).cast("int"))
     cached = _spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = forest_pipeline(seed).fit(cached)
+        severities = sorted(row[0] for row in cached.select(LABEL).distinct().collect())
+        model = forest_pipeline(severities, seed).fit(with_class(cached, severities))
     finally:
         cached.unpersist()
     return FittedForest(model, train, test, model.transform(test))
@@ -263,7 +262,7 @@ def prediction_rows(predictions: DataFrame) -> DataFrame:
     probs = vector_to_array("probability")
     return predictions.select(
         "ID", F.col(LABEL).cast("int").alias(LABEL), F.col("prediction").cast("double"),
-        F.element_at(probs, F.col("prediction").cast("int") + 1).alias("probability"),
+        F.element_at(probs, F.col("predicted_class").cast("int") + 1).alias("probability"),
     )
 
 
@@ -272,12 +271,11 @@ def train_and_evaluate(split_rows: DataFrame, seed: int = FOREST_SEED, show: boo
     cached = split_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if show:
-            log.info("training rows:\n%s", "\n".join(str(r) for r in cached.limit(10).collect()))
+            cached.show(10, truncate=False)
         fitted = fit_forest(cached, seed)
         scored = fitted.predictions
         if show:
-            sample = scored.select("City", "Temperature_F_", "Humidity_pct_", LABEL, "prediction").limit(10).collect()
-            log.info("predictions:\n%s", "\n".join(str(r) for r in sample))
+            scored.select("City", "Temperature_F_", "Humidity_pct_", LABEL, "prediction").show(10, truncate=False)
         sizes = cached.agg(
             F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
             F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),

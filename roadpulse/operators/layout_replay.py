@@ -59,12 +59,12 @@ def daily_run_copies(accepted: DataFrame) -> DataFrame:
 def copies_report(bronze: DataFrame, copies: DataFrame) -> DataFrame:
     """Per bronze day: copies and the rows silver would read (day rows times copies)."""
     days = bronze.groupBy("situation_date").agg(F.count(F.lit(1)).alias("day_rows"))
-    return days.join(F.broadcast(copies), "situation_date", "inner").select(
+    return days.join(copies, "situation_date", "inner").select(
         "situation_date", "copies", (F.col("day_rows") * F.col("copies")).cast("long").alias("n_rows")
     )
 
 
 def with_copies(bronze: DataFrame, copies: DataFrame) -> DataFrame:
     """Bronze rows repeated as often as the layout stores them."""
-    joined = bronze.join(F.broadcast(copies), "situation_date", "inner")
+    joined = bronze.join(copies, "situation_date", "inner")
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy", "copies")

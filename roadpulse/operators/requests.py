@@ -92,15 +92,15 @@ def page_answers(validated: DataFrame, positions: DataFrame) -> DataFrame:
     Columns: mart, page_offset, page_limit, position -- one row per page row.
     """
     pages = validated.where(F.col("outcome") == OUTCOME_OK).select("mart", "page_offset", "page_limit").distinct()
-    lo = F.col("page_offset")
-    hi = F.col("page_offset") + F.col("page_limit")
-    first_bucket = F.floor(lo / MAX_PAGE_LIMIT)
-    last_bucket = F.floor((hi - 1) / MAX_PAGE_LIMIT)
+    # Places are compared by their distance from the offset, which cannot overflow.
+    first_bucket = F.expr(f"page_offset div {MAX_PAGE_LIMIT}")
+    buckets_more = F.expr(f"(page_offset % {MAX_PAGE_LIMIT} + page_limit - 1) div {MAX_PAGE_LIMIT}")
     spans = pages.where(F.col("page_limit") > 0).withColumn(
-        "bucket", F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket)))
+        "bucket", F.explode(F.sequence(first_bucket, first_bucket + buckets_more))
     )
+    distance = F.col("position") - F.col("page_offset")
     return spans.join(positions, ["mart", "bucket"], "inner").where(
-        (F.col("position") > lo) & (F.col("position") <= hi)
+        (distance > 0) & (distance <= F.col("page_limit"))
     ).select("mart", "page_offset", "page_limit", "position")
 
 

@@ -21,7 +21,7 @@ from roadpulse.operators import audits, marts
 from roadpulse.operators.silver import silver_accidents, silver_weather
 from roadpulse.plans.context import Deliveries
 from roadpulse.plans.ingest import load
-from roadpulse.plans.workspace import new_run_dir
+from roadpulse.plans.workspace import new_run_dir, write_and_read
 from roadpulse.sources.bronze import bronze_column_names
 from roadpulse.sources.sinks import CatalogSink, JdbcSink, TableSink
 from roadpulse.sources.store import BronzeStore
@@ -47,6 +47,14 @@ class StageFailed(RuntimeError):
     """A stage of the chain, or part of one, failed."""
 
 
+class RunFailed(RuntimeError):
+    """A run ended with failures; ``statuses`` has a row for each of its parts."""
+
+    def __init__(self, message: str, statuses: list[tuple[str, str, int | None]]) -> None:
+        super().__init__(f"{message}: {statuses}")
+        self.statuses = statuses
+
+
 def catalog_sink(spark: SparkSession, database: str) -> CatalogSink:
     """A catalog database; when it has to be created, it gets a new folder in the shared checkpoint area.
 
@@ -214,6 +222,8 @@ def silver_catalog_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
 def gold_marts_publish(spark: SparkSession, tables_dir: str, sink: TableSink | None = None) -> DataFrame:
     """Build and publish the four marts, one status row per table.
 
+    Raises :class:`RunFailed` with these rows if a mart fails, after trying all four.
+
     ``sink`` is the caller's database (for example a :class:`JdbcSink`);
     without one, the marts go to catalog database ``gold``.
     """
@@ -221,7 +231,10 @@ def gold_marts_publish(spark: SparkSession, tables_dir: str, sink: TableSink | N
     silver = silver_sink(spark)
     build_silver(d.bronze, silver).collect()
     gold = sink or catalog_sink(spark, GOLD_DATABASE)
-    return gold_stage(spark, silver, gold).frame(spark)
+    published = gold_stage(spark, silver, gold)
+    if not published.ok:
+        raise RunFailed("a mart was not published", published.statuses)
+    return published.frame(spark)
 
 
 def mart_jdbc_round_trip(spark: SparkSession, tables_dir: str, url: str, properties: dict) -> DataFrame:
@@ -232,17 +245,23 @@ def mart_jdbc_round_trip(spark: SparkSession, tables_dir: str, url: str, propert
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str, gold: TableSink | None = None) -> DataFrame:
-    """Run bronze, silver, gold and model on one session; one status row per stage."""
+    """Run bronze, silver, gold and model on one session; one status row per stage.
+
+    Raises :class:`RunFailed` with these rows if a stage fails.
+    """
     bronze_root = new_run_dir(spark, "bronze")
     gold = gold or catalog_sink(spark, GOLD_DATABASE)
-    rows, _ = run_chain(spark, tables_dir, bronze_root, silver_sink(spark), gold)
+    rows, succeeded = run_chain(spark, tables_dir, bronze_root, silver_sink(spark), gold)
+    if not succeeded:
+        raise RunFailed("a stage failed", rows)
     return spark.createDataFrame(rows, "stage string, status string, n_rows bigint")
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every layer, from bronze through the marts and the model split."""
     d = Deliveries(spark, tables_dir)
-    accidents, weather = d.accidents, d.weather
+    # Silver is written once: every count below reads it.
+    accidents, weather = write_and_read(d.accidents, "silver"), write_and_read(d.weather, "silver")
     split = severity.hash_split(severity.training_set(accidents, weather))
     split_counts = split.agg(F.array(*[
         F.struct(F.lit(side).alias("dataset"), F.count(F.when(F.col("split") == side, 1)).alias("n_rows"))

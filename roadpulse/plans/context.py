@@ -12,10 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from roadpulse.operators.silver import silver_accidents, silver_weather
-from roadpulse.sources.bronze import BronzeColumn, bronze_from_records, bronze_layout, bronze_layout_from_rows
+from roadpulse.plans.workspace import write_and_read
+from roadpulse.sources.bronze import BronzeColumn, bronze_from_records, bronze_layout
 from roadpulse.sources.manifest import accepted_deliveries, delivery_manifest
 from roadpulse.sources.tables import read_table
 
@@ -24,9 +24,6 @@ DELIVERY_RECORDS = "accident_reports"
 LOAD_LOG = "landed_days"
 REQUEST_LOG = "api_requests"
 
-# Most delivery files whose accepted list is kept as a local relation.
-LOCAL_MANIFEST_LIMIT = 100_000
-
 
 class Deliveries:
     """Input tables of one run and the bronze and silver layers over them."""
@@ -34,8 +31,6 @@ class Deliveries:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.accepted_is_small = False
-        self._accepted_rows: list = []
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -56,34 +51,18 @@ class Deliveries:
     def accepted(self) -> DataFrame:
         """Accepted deliveries, one row per file.
 
-        The list is read once to the driver -- it has one row per delivery
-        file, not per record -- and kept as a local relation, so every plan
-        that joins records to it carries a literal table that is broadcast
-        without further checks, instead of re-deriving the list (and
-        re-testing file names on every record) in each plan.  Past
-        ``LOCAL_MANIFEST_LIMIT`` files it stays a distributed plan.
+        Written once, so that plans joining records to it read the list with
+        its measured size instead of judging file names again.
         """
-        plain = accepted_deliveries(self.delivery_files, with_newest=False)
-        rows = plain.limit(LOCAL_MANIFEST_LIMIT + 1).collect()
-        self.accepted_is_small = len(rows) <= LOCAL_MANIFEST_LIMIT
-        if not self.accepted_is_small:
-            return accepted_deliveries(self.delivery_files)
-        self._accepted_rows = rows
-        newest = max((r["situation_date"] for r in rows), default=None)
-        schema = T.StructType([*plain.schema.fields, T.StructField("is_newest", T.BooleanType(), False)])
-        return self.spark.createDataFrame([(*r, r["situation_date"] == newest) for r in rows], schema)
+        return write_and_read(accepted_deliveries(self.delivery_files), "accepted-files")
 
     @cached_property
     def layout(self) -> list[BronzeColumn]:
-        accepted = self.accepted
-        if self.accepted_is_small:
-            return bronze_layout_from_rows(self._accepted_rows)
-        return bronze_layout(accepted)
+        return bronze_layout(self.accepted)
 
     @cached_property
     def bronze(self) -> DataFrame:
-        accepted = self.accepted
-        return bronze_from_records(self.records, accepted, self.layout, self.accepted_is_small)
+        return bronze_from_records(self.records, self.accepted, self.layout)
 
     @cached_property
     def accidents(self) -> DataFrame:

@@ -113,7 +113,7 @@ def severity_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = severity.fit_forest(_written_split(spark, tables_dir))
     path = new_run_dir(spark, "severity-forest")
     fitted.model.write().save(path)
-    forest = fitted.model.stages[-1]
+    forest = severity.forest_of(fitted.model)
     importances = forest.featureImportances.toArray().tolist()
     rows = [(path, i, name, float(importances[i]) if i < len(importances) else 0.0, forest.getNumTrees)
             for i, name in enumerate(severity.FEATURES)]

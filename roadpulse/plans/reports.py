@@ -14,6 +14,7 @@ from roadpulse.operators import audits, marts, paging, requests
 from roadpulse.operators import layout_replay
 from roadpulse.operators import silver as silver_ops
 from roadpulse.plans.context import REQUEST_LOG, Deliveries
+from roadpulse.plans.workspace import write_and_read
 from roadpulse.sources import manifest
 
 
@@ -152,7 +153,7 @@ def temporal_analysis_accidents(spark: SparkSession, tables_dir: str) -> DataFra
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mart's summed incident counts against the silver rows it came from."""
     d = Deliveries(spark, tables_dir)
-    accidents, weather = d.accidents, d.weather
+    accidents, weather = write_and_read(d.accidents, "silver"), write_and_read(d.weather, "silver")
     joined_rows = audits.join_row_count(accidents, weather)
     accident_rows = audits.row_count(accidents)
     sources = {

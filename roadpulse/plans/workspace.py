@@ -17,18 +17,9 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set: point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    """The shared checkpoint folder of this session, or its warehouse folder if it has none."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.names import clean_header_name, record_column_name
-from roadpulse.sources.tables import broadcast_if_small
 
 DELIVERY_DATE = "situation_date"
 
@@ -63,26 +62,12 @@ def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
     return _ordered_layout({r["raw_name"]: (r["first"][DELIVERY_DATE], r["first"]["pos"]) for r in names})
 
 
-def bronze_layout_from_rows(accepted_rows) -> list[BronzeColumn]:
-    """:func:`bronze_layout` for an accepted-file list already on the driver."""
-    first_seen: dict[str, tuple] = {}
-    for row in accepted_rows:
-        for pos, raw in enumerate(row["raw_names"] or []):
-            key = (row[DELIVERY_DATE], pos)
-            if raw not in first_seen or key < first_seen[raw]:
-                first_seen[raw] = key
-    return _ordered_layout(first_seen)
-
-
-def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[BronzeColumn] | None = None,
-                        accepted_is_small: bool = False) -> DataFrame:
+def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[BronzeColumn] | None = None) -> DataFrame:
     """Map delivery records of accepted files to bronze rows.
 
     One output row per record whose ``source_file`` is an accepted delivery,
     repeats included; nothing is deduplicated or required and values are
-    copied unchanged.  The accepted-file list (one row per file) is
-    broadcast; pass ``accepted_is_small`` when its size is already known to
-    be bounded, otherwise it is counted first.
+    copied unchanged.
     """
     if layout is None:
         layout = bronze_layout(accepted)
@@ -91,7 +76,6 @@ def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[Br
         F.col(DELIVERY_DATE).alias("_day"),
         F.col("raw_names").alias("_raw_names"),
     )
-    files = F.broadcast(files) if accepted_is_small else broadcast_if_small(files)
     joined = records.join(files, records["source_file"] == files["_file"], "inner")
     available = set(records.columns)
     exprs = []

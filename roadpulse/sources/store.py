@@ -75,8 +75,10 @@ class BronzeStore:
             df = reader.option("mergeSchema", "true").parquet(path)
             df.schema  # resolve now so a missing folder fails here
             return df
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def days(self, columns: list[str] | None = None) -> DataFrame | None:
         """All day partitions as one table (schemas merged), or None when empty."""
@@ -140,12 +142,24 @@ class BronzeStore:
                  .option("partitionOverwriteMode", "dynamic")
                  .partitionBy(DELIVERY_DATE)
                  .parquet(self.days_path))
+            self._empty_days(rows, days)
         except Exception:
             self.append_log([(a, d, s, _now(), STATUS_FAILED) for a, d, s, _, _ in attempts])
             raise
         self.append_log([(a, d, s, _now(), STATUS_COMMITTED) for a, d, s, _, _ in attempts])
         return days
 
+    def _empty_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+        """Replace the stored partitions of ``days`` that have no rows any more, which the day write leaves alone."""
+        stored = self.days()
+        if stored is None:
+            return
+        held = {r[0] for r in stored.where(F.col(DELIVERY_DATE).isin(days)).select(DELIVERY_DATE).distinct().collect()}
+        filled = {r[0] for r in rows.select(DELIVERY_DATE).distinct().collect()}
+        for day in sorted(held - filled):
+            nothing = rows.limit(0).drop(DELIVERY_DATE)
+            nothing.write.mode("overwrite").parquet(f"{self.days_path}/{DELIVERY_DATE}={day.isoformat()}")
+
     def refresh_snapshot(self, as_of: dt.date, columns: list[str] | None = None) -> None:
         """Replace the snapshot with every stored day on or before ``as_of``."""
         days = self.days(columns)

@@ -1,27 +1,10 @@
-"""Reading the input tables and sizing small sides of joins."""
+"""Reading the input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a metadata-sized side may have before a join stops
-# broadcasting it and falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Only for metadata-sized inputs (one row per delivery file, per mart
-    key, ...): the row count is an extra pass, which is cheap for them.  A
-    larger side is returned unmarked, so Spark shuffles it (and adaptive
-    execution may still broadcast it from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -91,7 +91,8 @@ class BronzeStream:
         (rejected.withColumn("epoch_id", F.lit(epoch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch_id").parquet(self.rejected_path))
 
-        accepted = accepted_deliveries(arrivals)
+        # A file may be announced more than once, also within one batch.
+        accepted = accepted_deliveries(arrivals).dropDuplicates(["file_name"])
         seen = self._loaded_before(epoch_id)
         if seen is not None:
             accepted = accepted.join(seen, "file_name", "left_anti")
@@ -100,7 +101,7 @@ class BronzeStream:
             local = self.spark.createDataFrame(rows, accepted.schema)
             names = [r["file_name"] for r in rows]
             records = self.read_records(names, arrivals.where(F.col("file_name").isin(names)))
-            bronze = bronze_from_records(records, local, bronze_layout(local), accepted_is_small=True)
+            bronze = bronze_from_records(records, local, bronze_layout(local))
             self.store.write_days(bronze, [r[DELIVERY_DATE] for r in rows])
         loaded = self.spark.createDataFrame(
             [(r["file_name"], r[DELIVERY_DATE], epoch_id) for r in rows],

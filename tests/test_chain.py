@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from roadpulse.plans import chain
 from roadpulse.plans.context import Deliveries
 from roadpulse.plans.reports import build_marts
@@ -46,3 +48,11 @@ def test_failed_stage_skips_the_rest(spark, small_dir):
     got = {stage: status for stage, status, _ in rows}
     assert not ok
     assert got == {"bronze": "succeeded", "silver": "succeeded", "gold": "failed", "model": "skipped"}
+
+
+def test_publishing_with_a_refusing_sink_fails_with_all_statuses(spark, small_dir):
+    sink = FailingFor(CatalogSink("gold_publish_test", f"{new_run_dir(spark, 'wh')}/gold_publish_test.db"),
+                      "dmAcc_accidents_by_hour_and_state")
+    with pytest.raises(chain.RunFailed) as failure:
+        chain.gold_marts_publish(spark, small_dir, sink)
+    assert sorted(status for _, status, _ in failure.value.statuses) == ["failed", "written", "written", "written"]

@@ -84,8 +84,10 @@ def test_scaled_features_match_spark_ml(spark, small_dir):
     split = model_jobs._split(spark, small_dir)
     ours = {(r.ID, round(r.f4, 9), round(r.f0, 9)) for r in model_jobs.scaled_features(spark, small_dir)
             .where("split = 'train'").collect()}
-    fitted = severity.forest_pipeline().fit(split.where("split = 'train'"))
-    prefix = severity.PipelineModel(stages=fitted.stages[:-1])
+    train = split.where("split = 'train'")
+    severities = sorted(row[0] for row in train.select("Severity").distinct().collect())
+    fitted = severity.forest_pipeline(severities).fit(severity.with_class(train, severities))
+    prefix = severity.PipelineModel(stages=fitted.stages[:-2])
     theirs = {(r.ID, round(float(r.features[4]), 9), round(float(r.features[0]), 9))
               for r in prefix.transform(split.where("split = 'train'")).collect()}
     assert ours == theirs
@@ -97,3 +99,29 @@ def test_model_beats_majority_baseline(spark, medium_dir):
     assert report.n_scored == baseline.n_scored
     assert report.n_train + report.n_test == model_jobs.training_set(spark, medium_dir).count()
     assert report.f1 > baseline.f1
+
+
+def test_unusual_severities_train_and_are_predicted_as_they_are(spark):
+    rows = [(f"A-{i}", value, "C", "S", "US", "TZ", float(value), 50.0, 10.0, 5.0, "train" if i % 4 else "test")
+            for i, value in enumerate([-1, 150, 2] * 40)]
+    names = ["ID", "Severity", *severity.CATEGORIES, *severity.READINGS, "split"]
+    fitted = severity.fit_forest(spark.createDataFrame(rows, names))
+    scored = severity.prediction_rows(fitted.predictions)
+    assert {r.prediction for r in scored.collect()} == {-1.0, 150.0, 2.0}
+    assert scored.where("prediction <> Severity").count() == 0
+
+
+def test_reported_f1_is_that_of_the_predictions(spark, small_dir):
+    report = model_jobs.severity_model_training(spark, small_dir).first()
+    predictions = model_jobs.severity_predictions(spark, small_dir)
+    again = severity.weighted_f1(predictions).first()
+    assert again["n"] == report.n_scored and again["f1"] == pytest.approx(report.f1)
+
+
+def test_a_day_that_became_empty_loses_its_old_rows(spark):
+    store = BronzeStore(spark, new_run_dir(spark, "emptied-day"))
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = spark.createDataFrame([("a", first), ("b", second)], "ID string, situation_date date")
+    store.write_days(rows, [first, second])
+    store.write_days(rows.where("ID = 'b'"), [first])
+    assert [(r.ID, r.situation_date) for r in store.days().collect()] == [("b", second)]
