@@ -188,4 +188,4 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (passed & F.coalesce(F.col("d") <= CUTOFF, F.lit(True))).alias("kept"), F.col("d").alias("distance"),
-    )
+    )

@@ -46,7 +46,7 @@ DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 FEATURES = (
     "lexicon_density", "lexicon_strength", "lexicon_words", "strongest_word", "aimed_density",
     "capitals", "exclamations", "punctuation", "disguised_words", "length",
-)
+)
 
 _PLAIN = bytes.maketrans("".join(DISGUISES).encode(), "".join(DISGUISES.values()).encode())
 _SIGNS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum())
@@ -104,7 +104,7 @@ class Lexicon:
                 sums[:, 1] / n, sums[:, 0] / n, sums[:, 1], strongest, sums[:, 4] / n,
                 signs[:, 0] / size, signs[:, 1] / size, signs[:, 2] / size, sums[:, 3] / n, np.log1p(lengths),
             ]
-        )
+        )
 
 
 _CAPITALS = bytes(range(0x41, 0x5B))
