@@ -100,15 +100,18 @@ def pairs_apart(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     band = block["band"][0].as_py()
     across = block["low"][0] != block["high"][0]
     firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at in range(block.num_rows - 1):
-        to = np.arange(at + 1, block.num_rows)
-        to = to[label[to] != label[at]]
+    n = block.num_rows
+    for some in np.array_split(np.arange(n), n * n // 40_000 + 1):
+        apart = (np.arange(n) > some[:, None]) & (label != label[some, None])
         if across:
-            to = to[own[to] != own[at]]
-        to = to[~(bands[to, :band] == bands[at, :band]).any(axis=1)]
-        to = to[likely_pairs(registers, sizes, np.full(len(to), at), to)]
-        firsts.append(np.full(len(to), at))
-        seconds.append(to)
+            apart &= own != own[some, None]
+        i, j = np.nonzero(apart)
+        i = some[i]
+        new = ~(bands[i, :band] == bands[j, :band]).any(axis=1)
+        i, j = i[new], j[new]
+        kept = likely_pairs(registers, sizes, i, j)
+        firsts.append(i[kept])
+        seconds.append(j[kept])
     return np.concatenate(firsts), np.concatenate(seconds)
 
 
