@@ -4,11 +4,9 @@ A mart's keys are unique, so ordering by them ascending (NULLs last, text by
 code point, which is Spark's binary string order) is total and a page is the
 rows at places ``offset + 1 .. offset + limit``.
 
-Positions are computed without a global sort of the mart: rows are counted
-per value of the first key (a table as large as that key's domain), a
-running sum over those counts gives each group's first place, and a window
-partitioned by the first key numbers rows inside each group.  Only the
-groups that overlap the requested places are numbered.
+A mart is numbered once: it is sorted over range partitions and written, and each
+partition's first place is the number of rows before it.  No task sees more than
+its own range, and any number of pages is then read from the written table.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.plans.workspace import write_and_read
+
 MAX_PAGE_LIMIT = 100
 DEFAULT_PAGE_LIMIT = 10
 
@@ -33,41 +33,25 @@ def check_page_request(offset: int, limit: int) -> None:
         )
 
 
-def _group_starts(mart: DataFrame, first: str) -> DataFrame:
-    counts = mart.groupBy(first).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col(first).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        F.col(first).alias("_first"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
-        "_n",
-    )
-
-
-def with_positions(mart: DataFrame, keys: Sequence[str], starts: DataFrame | None = None) -> DataFrame:
-    """The mart with ``position``, its 1-based place in key order, first."""
-    first, rest = keys[0], list(keys[1:])
-    if starts is None:
-        starts = _group_starts(mart, first)
-    joined = mart.join(starts, mart[first].eqNullSafe(starts["_first"]), "inner")
-    if rest:
-        inside = Window.partitionBy(first).orderBy(*[F.col(k).asc_nulls_last() for k in rest])
-        rank = F.row_number().over(inside)
-    else:
-        rank = F.lit(1)
-    positioned = joined.withColumn("position", (F.col("_start") + rank).cast("long"))
-    return positioned.select("position", *mart.columns)
-
-
-def page(mart: DataFrame, keys: Sequence[str], offset: int = 0, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
-    """Rows at places ``offset + 1 .. offset + limit`` of the mart in key order.
-
-    Columns: position, then the mart's columns.  Fewer or no rows past the
-    end; consecutive pages rebuild the whole mart.
+def numbered(mart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mart with ``position``, its 1-based place in key order, first; it is written once and read back."""
+    ordered = mart.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    # The id holds the partition above bit 33 and the row's place in it below.
+    stored = write_and_read(ordered.withColumn("_id", F.monotonically_increasing_id()), "numbered-mart")
+    part = F.shiftright("_id", 33)
+    sizes = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return stored.withColumn("_part", part).join(starts, "_part").select(place.cast("long").alias("position"), *mart.columns)
+
+
+def page(numbered_mart: DataFrame, offset: int = 0, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """Rows at places ``offset + 1 .. offset + limit`` of a mart from :func:`numbered`.
+
+    Fewer or no rows past the end; consecutive pages rebuild the whole mart.
     """
     check_page_request(offset, limit)
-    first = keys[0]
-    starts = _group_starts(mart, first)
-    lo, hi = offset, offset + limit
-    overlapping = starts.where((F.col("_start") < hi) & (F.col("_start") + F.col("_n") > lo))
-    positioned = with_positions(mart, keys, overlapping)
-    return positioned.where((F.col("position") > lo) & (F.col("position") <= hi)).orderBy("position")
+    # The distance from the offset cannot overflow, however large the offset is.
+    distance = F.col("position") - offset
+    return numbered_mart.where((distance > 0) & (distance <= limit)).orderBy("position")

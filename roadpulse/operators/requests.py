@@ -16,6 +16,7 @@ filter, so no request is ever paired with more than two buckets of rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from roadpulse.operators.marts import (
     TEMPORAL_ANALYSIS_ACCIDENTS,
     WEATHER_IMPACT_ON_SEVERITY,
 )
-from roadpulse.operators.paging import DEFAULT_PAGE_LIMIT, MAX_PAGE_LIMIT, with_positions
+from roadpulse.operators.paging import DEFAULT_PAGE_LIMIT, MAX_PAGE_LIMIT, numbered
 
 # Endpoint paths of the reading service and the mart each one serves.
 ENDPOINT_MARTS = {
@@ -74,22 +75,21 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return judged.withColumn("outcome", outcome)
 
 
-def positioned_marts(marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """All marts' places as (mart, position, bucket) rows."""
+def numbered_rows(marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """All marts' rows as (mart, position, row, bucket); ``row`` is the JSON object that the service sends."""
     parts = [
-        with_positions(df, keys[name]).select(F.lit(name).alias("mart"), "position")
+        numbered(df, keys[name]).select(
+            F.lit(name).alias("mart"), "position", F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
+        )
         for name, df in marts.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("bucket", F.floor((F.col("position") - 1) / MAX_PAGE_LIMIT))
+    return reduce(DataFrame.unionByName, parts).withColumn("bucket", F.floor((F.col("position") - 1) / MAX_PAGE_LIMIT))
 
 
-def page_answers(validated: DataFrame, positions: DataFrame) -> DataFrame:
+def page_answers(validated: DataFrame, rows: DataFrame) -> DataFrame:
     """Page rows of every distinct valid (mart, offset, limit) request.
 
-    Columns: mart, page_offset, page_limit, position -- one row per page row.
+    Columns: mart, page_offset, page_limit, position, row -- one row per page row.
     """
     pages = validated.where(F.col("outcome") == OUTCOME_OK).select("mart", "page_offset", "page_limit").distinct()
     # Places are compared by their distance from the offset, which cannot overflow.
@@ -99,28 +99,30 @@ def page_answers(validated: DataFrame, positions: DataFrame) -> DataFrame:
         "bucket", F.explode(F.sequence(first_bucket, first_bucket + buckets_more))
     )
     distance = F.col("position") - F.col("page_offset")
-    return spans.join(positions, ["mart", "bucket"], "inner").where(
+    return spans.join(rows, ["mart", "bucket"], "inner").where(
         (distance > 0) & (distance <= F.col("page_limit"))
-    ).select("mart", "page_offset", "page_limit", "position")
+    ).select("mart", "page_offset", "page_limit", "position", "row")
 
 
 def replay_requests(requests: DataFrame, marts: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Answer every logged request and report each response's size.
+    """Answer every logged request.
 
-    Columns: request_id, outcome, page_offset, page_limit, n_rows and
-    first_position (NULL for an empty answer).
+    Columns: request_id, outcome, page_offset, page_limit, n_rows,
+    first_position (NULL for an empty answer) and rows, the page's JSON
+    objects in order (at most ``MAX_PAGE_LIMIT``; NULL unless 'ok').
     """
     validated = validate_requests(requests)
-    answers = page_answers(validated, positioned_marts(marts, keys))
-    sizes = answers.groupBy("mart", "page_offset", "page_limit").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("position").alias("first_position")
+    pages = page_answers(validated, numbered_rows(marts, keys)).groupBy("mart", "page_offset", "page_limit").agg(
+        F.array_sort(F.collect_list(F.struct("position", "row"))).alias("page")
     )
-    replied = validated.join(sizes, ["mart", "page_offset", "page_limit"], "left")
-    return replied.select(
+    replied = validated.join(pages, ["mart", "page_offset", "page_limit"], "left")
+    page = F.when(F.col("outcome") == OUTCOME_OK, F.coalesce("page", F.array().cast(pages.schema["page"].dataType)))
+    return replied.withColumn("page", page).select(
         "request_id",
         "outcome",
         "page_offset",
         "page_limit",
-        F.when(F.col("outcome") == OUTCOME_OK, F.coalesce("n_rows", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_rows"),
-        F.when(F.col("outcome") == OUTCOME_OK, F.col("first_position")).cast("long").alias("first_position"),
+        F.when(F.col("page").isNotNull(), F.size("page")).otherwise(0).cast("long").alias("n_rows"),
+        F.get("page", F.lit(0))["position"].alias("first_position"),
+        F.col("page.row").alias("rows"),
     )

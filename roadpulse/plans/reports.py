@@ -170,7 +170,7 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _page(spark: SparkSession, tables_dir: str, mart_name: str, page_offset: int, page_limit: int) -> DataFrame:
     paging.check_page_request(page_offset, page_limit)
     mart = build_marts(Deliveries(spark, tables_dir))[mart_name]
-    return paging.page(mart, marts.MART_KEYS[mart_name], page_offset, page_limit)
+    return paging.page(paging.numbered(mart, marts.MART_KEYS[mart_name]), page_offset, page_limit)
 
 
 def page_city_weather(spark: SparkSession, tables_dir: str, page_offset: int = 0,
@@ -205,11 +205,13 @@ def api_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_request_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged request answered against the marts, with each answer's size.
 
-    The four marts and their positions form one plan; Spark reuses the
-    identical shuffles inside it.
+    Silver and each mart are written once; the answers, page rows included,
+    are written too, and the report is read from them.
     """
     d = Deliveries(spark, tables_dir)
-    return requests.replay_requests(d.table(REQUEST_LOG), build_marts(d), marts.MART_KEYS)
+    silver = write_and_read(d.accidents, "silver"), write_and_read(d.weather, "silver")
+    answers = write_and_read(requests.replay_requests(d.table(REQUEST_LOG), build_marts(d, *silver), marts.MART_KEYS), "answers")
+    return answers.drop("rows")
 
 
 # --- the legacy loader's folder layout -------------------------------------

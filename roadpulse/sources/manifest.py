@@ -131,6 +131,17 @@ def accepted_deliveries(delivery_files: DataFrame, with_newest: bool = True) ->
     return accepted.withColumn("is_newest", F.col("situation_date") == latest)
 
 
+def load_manifest(delivery_files: DataFrame) -> DataFrame:
+    """What a load does with each listed file: file_name, received_at, situation_date, accepted and reason.
+
+    Unlike :func:`delivery_manifest`, a header collision rejects a file too.
+    """
+    collided = header_collisions(delivery_files).distinct().select("file_name", F.lit(REASON_HEADER_COLLISION).alias("_collision"))
+    judged = delivery_manifest(delivery_files).join(collided, "file_name", "left")
+    reason = F.coalesce("reason", "_collision")
+    return judged.select("file_name", "received_at", "situation_date", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
 def rejected_deliveries(delivery_files: DataFrame, records: DataFrame) -> DataFrame:
     """Every delivery that will not be loaded, why, and its record count.
 

@@ -5,6 +5,7 @@ Layout under one root folder::
     <root>/days/situation_date=YYYY-MM-DD/part-*.parquet   one partition per delivery day
     <root>/snapshot/part-*.parquet                          all days up to a date, replaced whole
     <root>/load_log/part-*.parquet                          one row per event of a load attempt
+    <root>/manifest/part-*.parquet                          every listed file of the last load, and why it was rejected
 
 Day partitions are written with dynamic partition overwrite: a load replaces
 exactly the days it writes and nothing else, and a write that dies leaves no
@@ -65,6 +66,10 @@ class BronzeStore:
     def log_path(self) -> str:
         return f"{self.root}/load_log"
 
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/manifest"
+
     # -- reading -----------------------------------------------------------
 
     def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -98,6 +103,10 @@ class BronzeStore:
     def snapshot(self) -> DataFrame | None:
         return self._read(self.snapshot_path)
 
+    def manifest(self) -> DataFrame | None:
+        """The files that the last load listed, with the reasons of rejected ones."""
+        return self._read(self.manifest_path)
+
     def log(self) -> DataFrame:
         """One row per attempt: its latest event wins (an end beats a start)."""
         events = self._read(self.log_path, LOG_SCHEMA)
@@ -110,6 +119,9 @@ class BronzeStore:
 
     # -- writing -----------------------------------------------------------
 
+    def write_manifest(self, manifest: DataFrame) -> None:
+        manifest.write.mode("overwrite").parquet(self.manifest_path)
+
     def append_log(self, rows: list[tuple]) -> None:
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
@@ -136,19 +148,23 @@ class BronzeStore:
         started = _now()
         attempts = [(first_id + i, d, started, None, None) for i, d in enumerate(days)]
         self.append_log(attempts)
-        rows = bronze.where(F.col(DELIVERY_DATE).isin(days)).hint("rebalance", DELIVERY_DATE)
         try:
-            (rows.write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(DELIVERY_DATE)
-                 .parquet(self.days_path))
-            self._empty_days(rows, days)
+            self.replace_days(bronze, days)
         except Exception:
             self.append_log([(a, d, s, _now(), STATUS_FAILED) for a, d, s, _, _ in attempts])
             raise
         self.append_log([(a, d, s, _now(), STATUS_COMMITTED) for a, d, s, _, _ in attempts])
         return days
 
+    def replace_days(self, bronze: DataFrame, days: list[dt.date]) -> None:
+        """Write the partitions of ``days`` anew, without a log entry."""
+        rows = bronze.where(F.col(DELIVERY_DATE).isin(days)).hint("rebalance", DELIVERY_DATE)
+        (rows.write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DELIVERY_DATE)
+             .parquet(self.days_path))
+        self._empty_days(rows, days)
+
     def _empty_days(self, rows: DataFrame, days: list[dt.date]) -> None:
         """Replace the stored partitions of ``days`` that have no rows any more, which the day write leaves alone."""
         stored = self.days()

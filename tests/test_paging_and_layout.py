@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 
@@ -22,11 +23,11 @@ def _nan_safe(row):
 def test_pages_rebuild_mart(spark, small_dir):
     d = Deliveries(spark, small_dir)
     mart = reports.build_marts(d)["severity_by_city_day_weather"].cache()
-    keys = MART_KEYS["severity_by_city_day_weather"]
+    numbered = paging.numbered(mart, MART_KEYS["severity_by_city_day_weather"])
     total = mart.count()
     seen = []
     for offset in range(0, total + 100, 100):
-        seen += [tuple(r) for r in paging.page(mart, keys, offset, 100).collect()]
+        seen += [tuple(r) for r in paging.page(numbered, offset, 100).collect()]
     assert [r[0] for r in seen] == list(range(1, total + 1))
     expected = sorted(
         (tuple(r) for r in mart.collect()),
@@ -38,12 +39,14 @@ def test_pages_rebuild_mart(spark, small_dir):
 
 def test_page_bounds(spark):
     mart = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
-    assert [r.k for r in paging.page(mart, ["k"], 0, 10).collect()] == ["a", "b", None]
-    assert paging.page(mart, ["k"], 5, 10).count() == 0
-    assert paging.page(mart, ["k"], 0, 0).count() == 0
+    numbered = paging.numbered(mart, ["k"])
+    assert [r.k for r in paging.page(numbered, 0, 10).collect()] == ["a", "b", None]
+    assert paging.page(numbered, 5, 10).count() == 0
+    assert paging.page(numbered, 0, 0).count() == 0
+    assert paging.numbered(mart.limit(0), ["k"]).count() == 0
     for offset, limit in [(-1, 10), (0, 101), (0, -1)]:
         with pytest.raises(paging.PageRequestError):
-            paging.page(mart, ["k"], offset, limit)
+            paging.page(numbered, offset, limit)
 
 
 def test_replay_matches_paging(spark):
@@ -53,13 +56,16 @@ def test_replay_matches_paging(spark):
     reqs = [(i, "/weather-impact-severity", str(rng.choice([0, 10, 95, 190, 250, 300])), str(rng.choice([0, 5, 10, 100])))
             for i in range(40)]
     # Made-up requests, including repeats and an unknown endpoint.
+    reqs += [(43, "/weather-impact-severity", str(2**63 - 1), "100")]
     reqs += [(40, "/docs", None, None), (41, "/weather-impact-severity", "abc", "10"), (42, "/weather-impact-severity", None, "101")]
     log = spark.createDataFrame(reqs, "request_id long, endpoint string, offset_param string, limit_param string")
     got = {r.request_id: r for r in requests.replay_requests(
         log, {WEATHER_IMPACT_ON_SEVERITY: mart}, MART_KEYS).collect()}
-    for rid, _, o, n in reqs[:40]:
-        page = paging.page(mart, ["Weather_Condition"], int(o), int(n)).collect()
+    numbered = paging.numbered(mart, ["Weather_Condition"])
+    for rid, _, o, n in reqs[:41]:
+        page = paging.page(numbered, int(o), int(n)).collect()
         assert got[rid].n_rows == len(page)
+        assert [json.loads(row) for row in got[rid].rows] == [{k: r[k] for k in mart.columns} for r in page]
         assert got[rid].first_position == (page[0].position if page else None)
     assert got[40].outcome == "unknown_endpoint" and got[40].n_rows == 0
     assert got[41].outcome == "invalid_params"

@@ -32,6 +32,48 @@ def test_rerun_leaves_bronze_unchanged(spark, small_dir):
     assert _multiset(store.snapshot().select(*bronze_column_names(d.layout))) == before
 
 
+def test_ingest_job_keeps_its_store_between_runs(spark, small_dir):
+    root = new_run_dir(spark, "test-bronze")
+    before = _multiset(ingest.bronze_ingest(spark, small_dir, root))
+    attempts = BronzeStore(spark, root).log().count()
+    assert _multiset(ingest.bronze_ingest(spark, small_dir, root)) == before
+    store = BronzeStore(spark, root)
+    assert store.log().count() == attempts + 1  # only the newest day was written again
+    reasons = {r.reason for r in store.manifest().where("not accepted").collect()}
+    assert "header_collision" in reasons and None not in reasons
+
+
+def test_resumed_load_ends_like_an_uninterrupted_one(spark, small_dir):
+    d = Deliveries(spark, small_dir)
+    root = new_run_dir(spark, "test-bronze")
+    written = ingest.ingest_resume_after_stop(spark, small_dir, root).count()
+    assert 0 < written < d.accepted.count()
+    store = BronzeStore(spark, root)
+    columns = bronze_column_names(d.layout)
+    want = _multiset(d.bronze.select(*columns))
+    assert _multiset(store.days(columns)) == want == _multiset(store.snapshot().select(*columns))
+    assert ingest.ingest_resume_after_stop(spark, small_dir, root).count() == 1  # the newest day
+
+
+def test_landing_folder_is_loaded_and_continued(spark, tmp_path):
+    # Made-up deliveries: columns swapped, one added, and a header whose names collide.
+    (tmp_path / "01-01-2024.csv").write_text("ID,Humidity(%)\nA-1,50\n")
+    (tmp_path / "02-01-2024.csv").write_text("Humidity(%),ID,City\n60,A-2,\"Troy\nNY\"\n")
+    (tmp_path / "03-01-2024.csv").write_text("ID,Wind Speed,Wind_Speed\nA-3,5,6\n")
+    (tmp_path / "notes.txt").write_text("hello\n")
+    root = new_run_dir(spark, "test-bronze")
+    manifest = {r.file_name: r.reason for r in ingest.load_landing_folder(spark, str(tmp_path), root).collect()}
+    assert manifest == {"01-01-2024.csv": None, "02-01-2024.csv": None, "03-01-2024.csv": "header_collision", "notes.txt": "not_csv"}
+    store = BronzeStore(spark, root)
+    columns = ["ID", "Humidity_pct_", "City"]
+    assert _multiset(store.days(columns)) == [("A-1", "50", ""), ("A-2", "60", "Troy\nNY")]
+    (tmp_path / "04-01-2024.csv").write_text("ID\nA-4\n")
+    ingest.load_landing_folder(spark, str(tmp_path), root)
+    assert _multiset(store.days(columns)) == [("A-1", "50", ""), ("A-2", "60", "Troy\nNY"), ("A-4", "", "")]
+    assert _multiset(store.snapshot().select("ID")) == [("A-1",), ("A-2",), ("A-4",)]
+    assert store.log().count() == 3
+
+
 def test_late_day_reload_touches_only_that_day(spark, small_dir):
     d = Deliveries(spark, small_dir)
     counts = {r.situation_date: r.n_rows for r in ingest.bronze_day_reload(spark, small_dir, "2024-01-14").collect()}
