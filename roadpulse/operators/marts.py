@@ -9,11 +9,17 @@ equals grouping the join itself, while no key can blow up the shuffle.
 
 The other two marts group ``silver_accidents`` alone; Spark's partial
 (map-side) aggregation keeps their shuffles to one row per key per task.
+
+Every mart is made from such sums, and sums of different days add up, so a mart
+can also be kept current from stored sums per day (:mod:`roadpulse.streaming.marts`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.parsing import duration_minutes, parse_local_timestamp
@@ -61,75 +67,132 @@ def calendar_features(accidents: DataFrame) -> DataFrame:
     )
 
 
-def _side_sums(df: DataFrame, keys: list[str], measures: list[str], prefix: str) -> DataFrame:
-    """Rows, and per measure its sum and non-NULL count, per ID and keys."""
-    aggs = [F.count(F.lit(1)).alias(f"{prefix}_rows")]
-    for m in measures:
-        aggs.append(F.sum(m).alias(f"{m}_sum"))
-        aggs.append(F.count(m).alias(f"{m}_n"))
-    return df.where(F.col("ID").isNotNull()).groupBy("ID", *keys).agg(*aggs)
+@dataclass(frozen=True)
+class Side:
+    """What a mart takes from one silver table: group keys and summed measures."""
 
+    table: str
+    keys: tuple[str, ...]
+    measures: tuple[str, ...] = ()
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-def _paired_means(accidents: DataFrame, weather: DataFrame, acc_keys: list[str], wea_keys: list[str],
-                  acc_measures: list[str], wea_measures: list[str]) -> DataFrame:
-    """Group the accident-weather join by ``acc_keys + wea_keys`` without building it.
+    def sums(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Rows, and per measure its sum and non-NULL count, per group (and per value of ``by``)."""
+        aggs = [F.count(F.lit(1)).alias("n_rows")]
+        for m in self.measures:
+            aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n")]
+        return self.prepare(rows).groupBy(*by, *self.keys).agg(*aggs)
 
-    Returns ``nb`` (join rows) and, per measure, ``<m>_num`` / ``<m>_den``:
-    the sum and non-NULL count of the measure over the join's rows.
-    """
-    a = _side_sums(accidents, acc_keys, acc_measures, "acc")
-    w = _side_sums(weather, wea_keys, wea_measures, "wea")
-    pairs = a.join(w, "ID", "inner")
-    aggs = [F.sum(F.col("acc_rows") * F.col("wea_rows")).alias("nb")]
-    for m in acc_measures:
-        aggs.append(F.sum(F.col(f"{m}_sum") * F.col("wea_rows")).alias(f"{m}_num"))
-        aggs.append(F.sum(F.col(f"{m}_n") * F.col("wea_rows")).alias(f"{m}_den"))
-    for m in wea_measures:
-        aggs.append(F.sum(F.col(f"{m}_sum") * F.col("acc_rows")).alias(f"{m}_num"))
-        aggs.append(F.sum(F.col(f"{m}_n") * F.col("acc_rows")).alias(f"{m}_den"))
-    return pairs.groupBy(*acc_keys, *wea_keys).agg(*aggs)
+    def add_up(self, parts: DataFrame) -> DataFrame:
+        """Sums of parts of the rows, put together per group."""
+        names = ["n_rows", *(f"{m}_{kind}" for m in self.measures for kind in ("sum", "n"))]
+        return parts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _mean(m: str):
-    return F.when(F.col(f"{m}_den") > 0, F.col(f"{m}_num").cast("double") / F.col(f"{m}_den"))
+@dataclass(frozen=True)
+class Mart:
+    """A mart as sums of one or two silver tables and what is made of them."""
 
+    sides: tuple[Side, ...]
+    finish: Callable[..., DataFrame]
 
-def severity_by_city_day_weather(accidents: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per (City, event_date, Weather_Condition) of the join: mean severity, rows, mean temperature and humidity.
+    def build(self, *tables: DataFrame) -> DataFrame:
+        return self.finish(*(side.sums(rows) for side, rows in zip(self.sides, tables, strict=True)))
 
-    Groups whose mean severity is NULL are left out.
-    """
-    g = _paired_means(
-        accidents, weather, ["City", "event_date"], ["Weather_Condition"],
-        ["Severity"], ["Temperature_F_", "Humidity_pct_"],
-    )
-    return g.where(F.col("Severity_den") > 0).select(
-        "City",
-        "event_date",
-        "Weather_Condition",
+
+def _with_id(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("ID").isNotNull())
+
+
+def _with_hour(accidents: DataFrame) -> DataFrame:
+    return accidents.withColumn("hour", F.hour(parse_local_timestamp(F.col("Start_Time"))).cast("int"))
+
+
+def _with_calendar(accidents: DataFrame) -> DataFrame:
+    return accidents.select("*", *_calendar_parts(), duration_minutes(F.col("Start_Time"), F.col("End_Time")).alias("duration_min"))
+
+
+def _mean(measure: str) -> Column:
+    return F.when(F.col(f"{measure}_n") > 0, F.col(f"{measure}_sum").cast("double") / F.col(f"{measure}_n"))
+
+
+def _paired(accidents: DataFrame, weather: DataFrame, *keys: str) -> DataFrame:
+    """Sums over the accident-weather join per ``keys``, from both sides' sums per ID, without building the join."""
+    pairs = accidents.withColumnRenamed("n_rows", "_a").join(weather.withColumnRenamed("n_rows", "_w"), "ID")
+    aggs = [F.sum(F.col("_a") * F.col("_w")).alias("n_rows")]
+    for side, others in ((accidents, "_w"), (weather, "_a")):
+        measures = [name for name in side.columns if name.endswith(("_sum", "_n"))]
+        aggs += [F.sum(F.col(name) * F.col(others)).alias(name) for name in measures]
+    return pairs.groupBy(*keys).agg(*aggs).where(F.col("Severity_n") > 0)
+
+
+def _finish_city_day_weather(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    keys = MART_KEYS[SEVERITY_BY_CITY_DAY_WEATHER]
+    return _paired(accidents, weather, *keys).select(
+        *keys,
         _mean("Severity").alias("avg_severity"),
-        F.col("nb").cast("long").alias("nb_accidents"),
+        F.col("n_rows").alias("nb_accidents"),
         _mean("Temperature_F_").alias("avg_temp"),
         _mean("Humidity_pct_").alias("avg_humidity"),
     )
 
 
-def weather_impact_on_severity(accidents: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per Weather_Condition of the join: mean severity and rows; NULL means left out."""
-    g = _paired_means(accidents, weather, [], ["Weather_Condition"], ["Severity"], [])
-    return g.where(F.col("Severity_den") > 0).select(
-        "Weather_Condition",
+def _finish_weather_impact(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    return _paired(accidents, weather, "Weather_Condition").select(
+        "Weather_Condition", _mean("Severity").alias("avg_severity"), F.col("n_rows").alias("nb_accidents")
+    )
+
+
+def _finish_hour_and_state(accidents: DataFrame) -> DataFrame:
+    return accidents.select("State", "hour", F.col("n_rows").alias("nb_accidents"))
+
+
+def _finish_temporal(accidents: DataFrame) -> DataFrame:
+    return accidents.select(
+        *TEMPORAL_KEYS,
+        F.col("n_rows").alias("nb_accidents"),
         _mean("Severity").alias("avg_severity"),
-        F.col("nb").cast("long").alias("nb_accidents"),
+        F.col("Distance_mi__sum").alias("total_distance"),
+        _mean("duration_min").alias("avg_duration_min"),
     )
 
 
+_ACCIDENTS, _WEATHER = "silver_accidents", "silver_weather"
+MARTS = {
+    SEVERITY_BY_CITY_DAY_WEATHER: Mart(
+        (
+            Side(_ACCIDENTS, ("ID", "City", "event_date"), ("Severity",), _with_id),
+            Side(_WEATHER, ("ID", "Weather_Condition"), ("Temperature_F_", "Humidity_pct_"), _with_id),
+        ),
+        _finish_city_day_weather,
+    ),
+    WEATHER_IMPACT_ON_SEVERITY: Mart(
+        (Side(_ACCIDENTS, ("ID",), ("Severity",), _with_id), Side(_WEATHER, ("ID", "Weather_Condition"), (), _with_id)),
+        _finish_weather_impact,
+    ),
+    ACCIDENTS_BY_HOUR_AND_STATE: Mart((Side(_ACCIDENTS, ("State", "hour"), (), _with_hour),), _finish_hour_and_state),
+    TEMPORAL_ANALYSIS_ACCIDENTS: Mart(
+        (Side(_ACCIDENTS, TEMPORAL_KEYS, ("Severity", "Distance_mi_", "duration_min"), _with_calendar),), _finish_temporal
+    ),
+}
+
+
+def severity_by_city_day_weather(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per (City, event_date, Weather_Condition) of the join: mean severity, rows, mean temperature and humidity.
+
+    Groups whose mean severity is NULL are left out.
+    """
+    return MARTS[SEVERITY_BY_CITY_DAY_WEATHER].build(accidents, weather)
+
+
+def weather_impact_on_severity(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per Weather_Condition of the join: mean severity and rows; NULL means left out."""
+    return MARTS[WEATHER_IMPACT_ON_SEVERITY].build(accidents, weather)
+
+
 def accidents_by_hour_and_state(accidents: DataFrame) -> DataFrame:
     """Incident rows per (State, hour of start); hours without rows are absent."""
-    hourly = accidents.select(
-        "State", F.hour(parse_local_timestamp(F.col("Start_Time"))).cast("int").alias("hour")
-    )
-    return hourly.groupBy("State", "hour").agg(F.count(F.lit(1)).alias("nb_accidents"))
+    return MARTS[ACCIDENTS_BY_HOUR_AND_STATE].build(accidents)
 
 
 def temporal_analysis_accidents(accidents: DataFrame) -> DataFrame:
@@ -137,16 +200,4 @@ def temporal_analysis_accidents(accidents: DataFrame) -> DataFrame:
 
     A NULL date is one group; groups with a NULL mean severity stay.
     """
-    enriched = accidents.select(
-        "event_date",
-        *_calendar_parts(),
-        "Severity",
-        "Distance_mi_",
-        duration_minutes(F.col("Start_Time"), F.col("End_Time")).alias("duration_min"),
-    )
-    return enriched.groupBy(*TEMPORAL_KEYS).agg(
-        F.count(F.lit(1)).alias("nb_accidents"),
-        F.avg("Severity").alias("avg_severity"),
-        F.sum("Distance_mi_").alias("total_distance"),
-        F.avg("duration_min").alias("avg_duration_min"),
-    )
+    return MARTS[TEMPORAL_ANALYSIS_ACCIDENTS].build(accidents)

@@ -26,12 +26,12 @@ def all_present(names) -> Column:
     return reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
 
 
-def silver_accidents(bronze: DataFrame) -> DataFrame:
+def silver_accidents(bronze: DataFrame, *keep: str) -> DataFrame:
     """Incident rows with start, end and start coordinates present.
 
     Columns: ID, Severity int, Start_Time, End_Time, Start_Lat, Start_Lng,
     City, State, Country, Timezone (text as delivered), Distance_mi_ double,
-    event_date date.
+    event_date date, and the bronze columns named in ``keep``.
     """
     return bronze.where(all_present(ACCIDENT_REQUIRED)).select(
         "ID",
@@ -39,21 +39,23 @@ def silver_accidents(bronze: DataFrame) -> DataFrame:
         *ACCIDENT_TEXT,
         parse_decimal(F.col("Distance_mi_")).alias("Distance_mi_"),
         parse_event_date(F.col("Start_Time")).alias("event_date"),
+        *keep,
     )
 
 
-def silver_weather(bronze: DataFrame) -> DataFrame:
+def silver_weather(bronze: DataFrame, *keep: str) -> DataFrame:
     """Weather rows with start time, temperature and humidity text present.
 
     ``Start_Time`` keeps its name but holds the accident date.  Columns: ID,
     Start_Time date, Temperature_F_, Humidity_pct_, Visibility_mi_,
-    Wind_Speed_mph_ (doubles) and Weather_Condition.
+    Wind_Speed_mph_ (doubles), Weather_Condition and the bronze columns named in ``keep``.
     """
     return bronze.where(all_present(WEATHER_REQUIRED)).select(
         "ID",
         parse_event_date(F.col("Start_Time")).alias("Start_Time"),
         *[parse_decimal(F.col(c)).alias(c) for c in WEATHER_READINGS],
         "Weather_Condition",
+        *keep,
     )
 
 

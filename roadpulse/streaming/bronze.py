@@ -12,7 +12,8 @@ Exactly once: the stream's checkpoint fixes which notices belong to which
 micro-batch; a batch replaces its days' partitions (dynamic partition
 overwrite), so re-running a batch after a failure rewrites the same rows;
 and a log of loaded file names, tagged by batch id, keeps a file name seen
-in an earlier batch from being loaded again.
+in an earlier batch from being loaded again.  Written days are announced to the
+layers that follow.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from pyspark.sql.utils import AnalysisException
 
 from roadpulse.sources.bronze import DELIVERY_DATE, bronze_from_records, bronze_layout
 from roadpulse.sources.delivery_csv import read_delivery_csvs
-from roadpulse.sources.manifest import accepted_deliveries, delivery_manifest, header_collisions
+from roadpulse.sources.manifest import accepted_deliveries, load_manifest
 from roadpulse.sources.store import BronzeStore
+from roadpulse.streaming.updates import announce
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
@@ -65,6 +67,11 @@ class BronzeStream:
     def loaded_path(self) -> str:
         return f"{self.root}/loaded_files"
 
+    @property
+    def notices(self) -> str:
+        """Folder of notices that name the days written."""
+        return f"{self.root}/updated_days"
+
     @property
     def rejected_path(self) -> str:
         return f"{self.root}/rejected_files"
@@ -83,11 +90,7 @@ class BronzeStream:
 
     def land_batch(self, arrivals: DataFrame, epoch_id: int) -> None:
         """Judge one micro-batch of arrivals and land its new accepted files."""
-        manifest = delivery_manifest(arrivals)
-        rejected = manifest.where(~F.col("accepted")).select("file_name", "received_at", "reason").unionByName(
-            manifest.where("accepted").join(header_collisions(arrivals), "file_name", "left_semi")
-            .select("file_name", "received_at", F.lit("header_collision").alias("reason"))
-        )
+        rejected = load_manifest(arrivals).where(~F.col("accepted")).select("file_name", "received_at", "reason")
         (rejected.withColumn("epoch_id", F.lit(epoch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch_id").parquet(self.rejected_path))
 
@@ -103,6 +106,7 @@ class BronzeStream:
             records = self.read_records(names, arrivals.where(F.col("file_name").isin(names)))
             bronze = bronze_from_records(records, local, bronze_layout(local))
             self.store.write_days(bronze, [r[DELIVERY_DATE] for r in rows])
+        announce(self.spark, self.notices, [r[DELIVERY_DATE] for r in rows])
         loaded = self.spark.createDataFrame(
             [(r["file_name"], r[DELIVERY_DATE], epoch_id) for r in rows],
             "file_name string, situation_date date, epoch_id long",

@@ -1,147 +1,56 @@
-"""Keeping the gold marts current as silver rows stream in.
+"""Keeping the gold marts current as silver days change.
 
-Late rows must update earlier groups and nothing may be dropped for
-lateness, so the aggregations run without a watermark in complete output
-mode: Spark's state store keeps one row per mart key (bounded by the key
-domain, not by the data), and every micro-batch rewrites the whole mart.
-The per-state/hour and per-day marts aggregate the incident stream
-directly.
-
-The two marts over the accident-weather join must pair rows of one ID
-whatever order they arrive in.  A stream-stream inner join on ID (no
-watermark, so both sides' narrow projections stay in the join state) emits
-each pair once, into an appending file sink; a second query aggregates that
-pair stream.  Both stages are exactly once through their checkpoints and
-the file sink's commit log.
+A mart is made from sums (:mod:`roadpulse.operators.marts`).  They are stored per
+delivery day: for each day that silver announces, its sums are worked out anew, and
+the mart is written from the sums of all days.  Late days thus update earlier
+groups, and accident and weather rows meet on their ID whatever order they came in.
+An ID's pairs are never built, so a hot ID costs no more than its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.parsing import duration_minutes, parse_local_timestamp
-from roadpulse.operators.marts import TEMPORAL_KEYS
-
-ACCIDENT_SCHEMA = T.StructType([
-    T.StructField("ID", T.StringType()), T.StructField("Severity", T.IntegerType()),
-    T.StructField("Start_Time", T.StringType()), T.StructField("End_Time", T.StringType()),
-    T.StructField("Start_Lat", T.StringType()), T.StructField("Start_Lng", T.StringType()),
-    T.StructField("City", T.StringType()), T.StructField("State", T.StringType()),
-    T.StructField("Country", T.StringType()), T.StructField("Timezone", T.StringType()),
-    T.StructField("Distance_mi_", T.DoubleType()), T.StructField("event_date", T.DateType()),
-])
-WEATHER_SCHEMA = T.StructType([
-    T.StructField("ID", T.StringType()), T.StructField("Start_Time", T.DateType()),
-    T.StructField("Temperature_F_", T.DoubleType()), T.StructField("Humidity_pct_", T.DoubleType()),
-    T.StructField("Visibility_mi_", T.DoubleType()), T.StructField("Wind_Speed_mph_", T.DoubleType()),
-    T.StructField("Weather_Condition", T.StringType()),
-])
-
-
-def hourly_state_counts(accidents: DataFrame) -> DataFrame:
-    hour = F.hour(parse_local_timestamp(F.col("Start_Time"))).cast("int")
-    return accidents.select("State", hour.alias("hour")).groupBy("State", "hour").agg(
-        F.count(F.lit(1)).alias("nb_accidents")
-    )
-
-
-def temporal_analysis(accidents: DataFrame) -> DataFrame:
-    d = F.col("event_date")
-    enriched = accidents.select(
-        "event_date",
-        F.year(d).cast("int").alias("year"),
-        F.month(d).cast("int").alias("month"),
-        F.dayofmonth(d).cast("int").alias("day"),
-        F.date_format(d, "EEEE").alias("day_of_week"),
-        F.coalesce(F.dayofweek(d).isin(1, 7), F.lit(False)).alias("is_weekend"),
-        "Severity",
-        "Distance_mi_",
-        duration_minutes(F.col("Start_Time"), F.col("End_Time")).alias("duration_min"),
-    )
-    return enriched.groupBy(*TEMPORAL_KEYS).agg(
-        F.count(F.lit(1)).alias("nb_accidents"),
-        F.avg("Severity").alias("avg_severity"),
-        F.sum("Distance_mi_").alias("total_distance"),
-        F.avg("duration_min").alias("avg_duration_min"),
-    )
-
-
-def weather_impact(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("Weather_Condition").agg(
-        F.avg("Severity").alias("avg_severity"), F.count(F.lit(1)).alias("nb_accidents")
-    ).where(F.col("avg_severity").isNotNull())
-
-
-def severity_by_city_day_weather(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("City", "event_date", "Weather_Condition").agg(
-        F.avg("Severity").alias("avg_severity"),
-        F.count(F.lit(1)).alias("nb_accidents"),
-        F.avg("Temperature_F_").alias("avg_temp"),
-        F.avg("Humidity_pct_").alias("avg_humidity"),
-    ).where(F.col("avg_severity").isNotNull())
-
-
-PAIR_COLUMNS_ACCIDENT = ("ID", "Severity", "City", "event_date")
-PAIR_COLUMNS_WEATHER = ("ID", "Temperature_F_", "Humidity_pct_", "Weather_Condition")
+from roadpulse.operators.marts import MARTS
+from roadpulse.sources.bronze import DELIVERY_DATE
+from roadpulse.sources.store import BronzeStore
+from roadpulse.streaming.silver import SilverStream
+from roadpulse.streaming.updates import follow
 
 
 @dataclass
-class MartStreams:
-    """Streaming marts over silver tables kept in ``silver_dir`` (file-sink folders)."""
+class MartStream:
+    """One mart, named as in ``MARTS``, kept under ``root``."""
 
     spark: SparkSession
-    silver_dir: str
+    silver: SilverStream
+    mart: str
     root: str
 
-    def _path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def _stream(self, table: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-        return (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(f"{self.silver_dir.rstrip('/')}/{table}"))
-
-    def _complete(self, name: str, result: DataFrame, available_now: bool) -> StreamingQuery:
-        target = self._path(name)
-
-        def publish(batch: DataFrame, epoch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(target)
-
-        writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
-                  .option("checkpointLocation", self._path(f"_checkpoint_{name}")))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    def start_accident_mart(self, name: str, build: Callable[[DataFrame], DataFrame],
-                            files_per_batch: int = 20, available_now: bool = True) -> StreamingQuery:
-        """A mart over the incident stream alone (``hourly_state_counts`` or ``temporal_analysis``)."""
-        return self._complete(name, build(self._stream("silver_accidents", ACCIDENT_SCHEMA, files_per_batch)), available_now)
-
-    def start_pairs(self, files_per_batch: int = 20, available_now: bool = True) -> StreamingQuery:
-        """Stream-stream join of incident and weather rows on ID into an appending pair sink."""
-        a = self._stream("silver_accidents", ACCIDENT_SCHEMA, files_per_batch).select(*PAIR_COLUMNS_ACCIDENT)
-        w = self._stream("silver_weather", WEATHER_SCHEMA, files_per_batch).select(*PAIR_COLUMNS_WEATHER)
-        pairs = a.where(F.col("ID").isNotNull()).join(w.where(F.col("ID").isNotNull()), "ID", "inner")
-        writer = (pairs.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", self._path("_checkpoint_pairs")))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start(self._path("pairs"))
-
-    def start_pair_mart(self, name: str, build: Callable[[DataFrame], DataFrame],
-                        files_per_batch: int = 50, available_now: bool = True) -> StreamingQuery:
-        """A mart over the pair stream (``weather_impact`` or ``severity_by_city_day_weather``)."""
-        schema = T.StructType(
-            [f for f in ACCIDENT_SCHEMA.fields if f.name in PAIR_COLUMNS_ACCIDENT]
-            + [f for f in WEATHER_SCHEMA.fields if f.name in PAIR_COLUMNS_WEATHER and f.name != "ID"]
-        )
-        pairs = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                 .parquet(self._path("pairs")))
-        return self._complete(name, build(pairs), available_now)
-
-    def result(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name))
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.mart}"
+
+    def update(self, days: list[dt.date]) -> None:
+        """Replace the sums of ``days``, then the mart."""
+        mart, sums = MARTS[self.mart], []
+        for side in mart.sides:
+            rows = self.silver.store(side.table).days()
+            if rows is None:
+                return
+            store = BronzeStore(self.spark, f"{self.path}_sums/{side.table}")
+            store.replace_days(side.sums(rows.where(F.col(DELIVERY_DATE).isin(days)), DELIVERY_DATE), days)
+            sums.append(store.days())
+        if all(parts is not None for parts in sums):
+            mart.finish(*(side.add_up(parts) for side, parts in zip(mart.sides, sums, strict=True))).write.mode("overwrite").parquet(self.path)
+
+    def start(self, notices_per_batch: int = 50, available_now: bool = True) -> StreamingQuery:
+        return follow(self.spark, self.silver.notices, f"{self.path}_checkpoint", self.update, notices_per_batch, available_now)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)

@@ -1,54 +1,56 @@
-"""Keeping the silver tables current as bronze day partitions land.
+"""Keeping the silver tables current as bronze days land.
 
-Bronze day folders are read as a file stream; every micro-batch's rows go
-through the same silver rules as the batch build and are appended to two
-Parquet file sinks.  The file sink's commit log makes each micro-batch
-visible exactly once, so a restart after a stop neither loses nor repeats
-rows; rows are never deduplicated.
+Both tables are stored by delivery day.  For each day that bronze announces, its
+rows go through the same silver rules as in the batch build and replace that day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators.silver import silver_accidents, silver_weather
 from roadpulse.sources.bronze import DELIVERY_DATE
+from roadpulse.sources.store import BronzeStore
+from roadpulse.streaming.updates import announce, follow
 
-
-def bronze_schema(columns: list[str]) -> T.StructType:
-    """All-string bronze columns plus the delivery-day partition column."""
-    return T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in columns if c != DELIVERY_DATE]
-        + [T.StructField(DELIVERY_DATE, T.DateType(), True)]
-    )
+TABLES = {"silver_accidents": silver_accidents, "silver_weather": silver_weather}
 
 
 @dataclass
 class SilverStream:
-    """Two appending silver sinks fed by a stream over bronze day partitions."""
+    """Two silver tables under ``root`` that follow the days of a bronze store."""
 
     spark: SparkSession
-    bronze_days_dir: str
+    bronze: BronzeStore
+    bronze_notices: str
     bronze_columns: list[str]
     root: str
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    def start(self, files_per_batch: int = 50, available_now: bool = True) -> list[StreamingQuery]:
-        rows = (self.spark.readStream.schema(bronze_schema(self.bronze_columns))
-                .option("maxFilesPerTrigger", files_per_batch).parquet(self.bronze_days_dir))
-        queries = []
-        for table, build in (("silver_accidents", silver_accidents), ("silver_weather", silver_weather)):
-            writer = (build(rows).writeStream.format("parquet").outputMode("append")
-                      .option("checkpointLocation", self.path(f"_checkpoint_{table}")))
-            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-            queries.append(writer.start(self.path(table)))
-        return queries
-
-    def table(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    @property
+    def notices(self) -> str:
+        """Folder of this layer's own notices."""
+        return f"{self.root}/updated_days"
+
+    def store(self, table: str) -> BronzeStore:
+        return BronzeStore(self.spark, f"{self.root}/{table}")
+
+    def update(self, days: list[dt.date]) -> None:
+        """Work out ``days`` of both tables from bronze as it is now."""
+        bronze = self.bronze.days(self.bronze_columns)
+        if bronze is not None:
+            for table, build in TABLES.items():
+                self.store(table).replace_days(build(bronze.where(F.col(DELIVERY_DATE).isin(days)), DELIVERY_DATE), days)
+        announce(self.spark, self.notices, days)
+
+    def start(self, notices_per_batch: int = 50, available_now: bool = True) -> StreamingQuery:
+        return follow(self.spark, self.bronze_notices, f"{self.root}/_checkpoint", self.update, notices_per_batch, available_now)
+
+    def table(self, table: str) -> DataFrame | None:
+        """A silver table as it stands, or None before any of its rows landed."""
+        rows = self.store(table).days()
+        return None if rows is None else rows.drop(DELIVERY_DATE)

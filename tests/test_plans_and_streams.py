@@ -8,12 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.operators.marts import WEATHER_IMPACT_ON_SEVERITY
+from roadpulse.operators.silver import ACCIDENT_TEXT, WEATHER_READINGS
 from roadpulse.plans import ingest, model_jobs, reports
 from roadpulse.plans.context import Deliveries
 from roadpulse.plans.workspace import new_run_dir
 from roadpulse.sources.bronze import bronze_column_names
 from roadpulse.sources.delivery_csv import read_delivery_csvs
+from roadpulse.sources.store import BronzeStore
 from roadpulse.streaming.bronze import BronzeStream, records_from_table
+from roadpulse.streaming.marts import MartStream
+from roadpulse.streaming.silver import SilverStream
+from roadpulse.streaming.updates import announce
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -60,6 +66,27 @@ def test_bronze_stream_survives_restart(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_day_written_again_is_counted_once_downstream(spark):
+    """Made-up bronze days; the first is announced twice and changed in between, and one ID has many rows."""
+    root = new_run_dir(spark, "test-stream")
+    bronze, notices = BronzeStore(spark, f"{root}/bronze"), f"{root}/bronze_days"
+    columns = ["ID", "Severity", *ACCIDENT_TEXT, "Distance_mi_", *WEATHER_READINGS, "Weather_Condition", "situation_date"]
+
+    def land(day, ids):
+        rows = [(i, "2", "2024-01-01 05:00:00", "2024-01-01 06:00:00", "1", "1", "C", "S", "US", "T", "1", "50", "60", "1", "1", "Rain", day) for i in ids]
+        bronze.replace_days(spark.createDataFrame(rows, columns), [day])
+        announce(spark, notices, [day])
+
+    silver = SilverStream(spark, bronze, notices, columns, f"{root}/silver")
+    mart = MartStream(spark, silver, WEATHER_IMPACT_ON_SEVERITY, f"{root}/gold")
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    for day, ids, pairs in [(first, ["a", "b"], 2), (second, ["a"] * 50, 51**2 + 1), (first, ["b"], 50**2 + 1), (first, ["b"], 50**2 + 1)]:
+        land(day, ids)
+        silver.start().awaitTermination()
+        mart.start().awaitTermination()
+        assert [tuple(r) for r in mart.result().collect()] == [("Rain", 2.0, pairs)]
+
+
 def test_csv_reader_aligns_reordered_headers(spark, tmp_path: Path):
     # Made-up delivery files: the second swaps two columns and adds one; one field has a line break.
     (tmp_path / "01-01-2024.csv").write_text('ID,City,Severity\nA-1,"Day, ""ton""",2\nA-2,"two\nlines",3\n')
