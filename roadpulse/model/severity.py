@@ -14,6 +14,7 @@ forest itself uses the equivalent Spark ML stages.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -42,13 +43,20 @@ MAX_DEPTH = 5
 FOREST_SEED = 42
 
 
-def training_set(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+def training_set(accidents: DataFrame, weather: DataFrame, *keep: str) -> DataFrame:
     """Incident categories joined with weather readings on ID, complete cases only.
 
     NaN readings count as missing.  Columns: ID, Severity, the four
-    categories and the four readings.
+    categories, the incident columns named in ``keep`` and the four readings.
     """
-    a = accidents.select("ID", LABEL, *CATEGORIES).dropna()
+    a = accidents.select("ID", LABEL, *CATEGORIES, *keep).dropna()
+    w = weather.select("ID", *READINGS).dropna()
+    return a.join(w, "ID", "inner")
+
+
+def missing_severity_rows(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    """Joined rows without a readable severity whose eight features are all there."""
+    a = accidents.where(F.col(LABEL).isNull()).select("ID", "event_date", *CATEGORIES).dropna(subset=list(CATEGORIES))
     w = weather.select("ID", *READINGS).dropna()
     return a.join(w, "ID", "inner")
 
@@ -257,15 +265,44 @@ def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED) -> FittedForest:
     return FittedForest(model, train, test, model.transform(test))
 
 
-def prediction_rows(predictions: DataFrame) -> DataFrame:
-    """ID, Severity, predicted class and the probability of that class."""
+def prediction_rows(predictions: DataFrame, *copied: str) -> DataFrame:
+    """The ``copied`` columns, the predicted severity and the probability of it."""
     probs = vector_to_array("probability")
     return predictions.select(
-        "ID", F.col(LABEL).cast("int").alias(LABEL), F.col("prediction").cast("double"),
+        *copied, F.col("prediction").cast("double"),
         F.element_at(probs, F.col("predicted_class").cast("int") + 1).alias("probability"),
     )
 
 
+def feature_importances(model: PipelineModel) -> list[tuple[int, str, float]]:
+    """Position, name and share of the forest's impurity reduction of each feature."""
+    shares = forest_of(model).featureImportances.toArray().tolist()
+    return [(i, name, float(share)) for i, (name, share) in enumerate(zip(FEATURES, shares, strict=True))]
+
+
+def month_split(dated: DataFrame, month: dt.date) -> DataFrame:
+    """Rows before ``month``, its first day, as 'train' and those of the month as 'test'; later rows are left out."""
+    day = F.col("event_date")
+    split = F.when(day < F.lit(month), "train").when(F.trunc(day, "month") == F.lit(month), "test")
+    return dated.withColumn("split", split).where("split IS NOT NULL")
+
+
+def backtest(dated: DataFrame, month: dt.date) -> tuple[dt.date, int, int, int, float | None, float | None]:
+    """Fit on the rows before ``month`` and score the month.
+
+    Gives month, n_train, n_test, n_scored, the F1 of always predicting the most
+    frequent severity, and the forest's F1; both are None when nothing can be scored.
+    """
+    split = month_split(dated, month)
+    sizes = {row["split"]: row["count"] for row in split.groupBy("split").count().collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
+    if not n_train or not n_test:
+        return month, n_train, n_test, 0, None, None
+    scored = write_and_read(fit_forest(split).predictions.select(LABEL, "prediction"), "backtest")
+    reached = weighted_f1(scored).first()
+    return month, n_train, n_test, reached["n"] or 0, majority_baseline(split, scored).first()["f1"], reached["f1"]
+
+
 def train_and_evaluate(split_rows: DataFrame, seed: int = FOREST_SEED, show: bool = True) -> tuple[FittedForest, DataFrame]:
     """Fit, score and report: n_train, n_test, n_skipped, n_scored and weighted f1."""
     cached = split_rows.persist(StorageLevel.MEMORY_AND_DISK)

@@ -37,6 +37,12 @@ MART_KEYS = {
     TEMPORAL_ANALYSIS_ACCIDENTS: ("event_date",),
 }
 
+# All columns that a mart may have, in the order in which a table of several marts lists them.
+MART_COLUMNS = (
+    "City", "event_date", "Weather_Condition", "State", "hour", "year", "month", "day", "day_of_week", "is_weekend",
+    "nb_accidents", "avg_severity", "avg_temp", "avg_humidity", "total_distance", "avg_duration_min",
+)
+
 TEMPORAL_KEYS = ("event_date", "year", "month", "day", "day_of_week", "is_weekend")
 
 

@@ -55,3 +55,11 @@ def page(numbered_mart: DataFrame, offset: int = 0, limit: int = DEFAULT_PAGE_LI
     # The distance from the offset cannot overflow, however large the offset is.
     distance = F.col("position") - offset
     return numbered_mart.where((distance > 0) & (distance <= limit)).orderBy("position")
+
+
+def all_pages(numbered_mart: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """Every row of a mart from :func:`numbered` with its ``page``, counted from 1, in pages of ``limit`` rows."""
+    check_page_request(0, limit)
+    if limit == 0:
+        raise PageRequestError("pages of 0 rows never end")
+    return numbered_mart.withColumn("page", F.expr(f"(position - 1) DIV {limit} + 1"))

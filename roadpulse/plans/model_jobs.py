@@ -7,6 +7,10 @@ ID hash unless stated otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,7 +100,7 @@ def severity_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 def severity_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted severity and its probability for every scored test row."""
     fitted = severity.fit_forest(_written_split(spark, tables_dir))
-    return severity.prediction_rows(fitted.predictions)
+    return severity.prediction_rows(fitted.predictions, "ID", "Severity")
 
 
 def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,13 +112,50 @@ def prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).limit(10)
 
 
+def _saved_forest(spark: SparkSession, split_rows: DataFrame) -> str:
+    """Fit the forest pipeline, save it for later runs and return its folder."""
+    path = new_run_dir(spark, "severity-forest")
+    severity.fit_forest(split_rows).model.write().save(path)
+    return path
+
+
 def severity_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest pipeline and save it for reuse; report where and each feature's importance."""
-    fitted = severity.fit_forest(_written_split(spark, tables_dir))
-    path = new_run_dir(spark, "severity-forest")
-    fitted.model.write().save(path)
-    forest = severity.forest_of(fitted.model)
-    importances = forest.featureImportances.toArray().tolist()
-    rows = [(path, i, name, float(importances[i]) if i < len(importances) else 0.0, forest.getNumTrees)
-            for i, name in enumerate(severity.FEATURES)]
+    path = _saved_forest(spark, _written_split(spark, tables_dir))
+    model = PipelineModel.load(path)
+    rows = [(path, *feature, severity.forest_of(model).getNumTrees) for feature in severity.feature_importances(model)]
     return spark.createDataFrame(rows, "model_path string, position int, feature string, importance double, num_trees int")
+
+
+def severity_model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature contributes to the fitted forest."""
+    model = severity.fit_forest(_written_split(spark, tables_dir)).model
+    return spark.createDataFrame(severity.feature_importances(model), "position int, feature string, importance double")
+
+
+def missing_severity_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predict the severity of incidents delivered without a readable one, with a saved model.
+
+    Without ``model_path`` a model is fitted and saved first.  Rows with a category
+    that the model has not seen are skipped; their number is printed.
+    """
+    d = Deliveries(spark, tables_dir)
+    model = PipelineModel.load(model_path or _saved_forest(spark, _written_split(spark, tables_dir)))
+    rows = write_and_read(severity.missing_severity_rows(d.accidents, d.weather), "missing-severity")
+    scored = write_and_read(
+        severity.prediction_rows(model.transform(rows), "ID", "event_date", "City", "State"), "scored-severity"
+    )
+    n_rows, n_scored = rows.count(), scored.count()
+    print(f"{n_scored} of {n_rows} incidents without a severity scored; {n_rows - n_scored} skipped for unseen categories")
+    return scored
+
+
+def severity_model_backtest(spark: SparkSession, tables_dir: str,
+                            test_months: Sequence[str] = ("2024-01", "2024-02", "2024-03")) -> DataFrame:
+    """The classifier fitted on all rows before each test month and scored on that month."""
+    d = Deliveries(spark, tables_dir)
+    dated = write_and_read(severity.training_set(d.accidents, d.weather, "event_date"), "training-rows")
+    results = [severity.backtest(dated, dt.date.fromisoformat(f"{month}-01")) for month in test_months]
+    return spark.createDataFrame(
+        results, "test_month date, n_train bigint, n_test bigint, n_scored bigint, baseline_f1 double, f1 double"
+    )

@@ -8,10 +8,12 @@ jobs read only the record columns they need.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadpulse.operators import audits, marts, paging, requests
-from roadpulse.operators import layout_replay
+from roadpulse.operators import audits, incidents, layout_replay, marts, paging, requests
 from roadpulse.operators import silver as silver_ops
 from roadpulse.plans.context import REQUEST_LOG, Deliveries
 from roadpulse.plans.workspace import write_and_read
@@ -63,6 +65,16 @@ def record_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.record_revisions(Deliveries(spark, tables_dir).bronze)
 
 
+def current_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered version of every incident."""
+    return incidents.current_incidents(Deliveries(spark, tables_dir).bronze)
+
+
+def weather_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather readings per record, gaps filled from the same station's latest complete report."""
+    return incidents.weather_gap_fill(Deliveries(spark, tables_dir).bronze)
+
+
 # --- silver -----------------------------------------------------------------
 
 def silver_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +115,11 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.label_variants(d.accidents, d.weather)
 
 
+def city_and_state_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ranked within their state, and states ranked, by number of incidents."""
+    return incidents.city_and_state_ranking(Deliveries(spark, tables_dir).accidents)
+
+
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour, calendar parts, weekday, weekend flag and duration per incident row."""
     return marts.calendar_features(Deliveries(spark, tables_dir).accidents)
@@ -127,7 +144,6 @@ def build_marts(d: Deliveries, accidents: DataFrame | None = None, weather: Data
     }
 
 
-
 def severity_by_city_day_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean severity, rows, mean temperature and humidity per city, day and weather."""
     d = Deliveries(spark, tables_dir)
@@ -197,6 +213,18 @@ def page_temporal(spark: SparkSession, tables_dir: str, page_offset: int = 0,
     return _page(spark, tables_dir, marts.TEMPORAL_ANALYSIS_ACCIDENTS, page_offset, page_limit)
 
 
+def stored_mart_pages(spark: SparkSession, tables_dir: str, page_limit: int = paging.MAX_PAGE_LIMIT) -> DataFrame:
+    """The four marts, each stored once and read back in full as consecutive pages."""
+    d = Deliveries(spark, tables_dir)
+    silver = write_and_read(d.accidents, "silver"), write_and_read(d.weather, "silver")
+    paged = [
+        paging.all_pages(paging.numbered(mart, marts.MART_KEYS[name]), page_limit).withColumn("mart", F.lit(name))
+        for name, mart in build_marts(d, *silver).items()
+    ]
+    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), paged)
+    return everything.select("mart", "page", "position", *marts.MART_COLUMNS)
+
+
 def api_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged page request judged: known endpoint, integer and in-bounds parameters."""
     return requests.validate_requests(Deliveries(spark, tables_dir).table(REQUEST_LOG))

@@ -129,4 +129,8 @@ class BronzeStream:
         return self.store.days(columns)
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejected_path)
+        """Each rejected file once, with the reason and the number of the batch in which it first arrived."""
+        reports = self.spark.read.parquet(self.rejected_path)
+        return reports.groupBy("file_name").agg(
+            F.min_by("reason", "epoch_id").alias("reason"), F.min("epoch_id").cast("long").alias("batch_id")
+        )

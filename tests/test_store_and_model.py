@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.model import severity
-from roadpulse.plans import ingest, model_jobs
+from roadpulse.plans import ingest, model_jobs, reports
 from roadpulse.plans.context import Deliveries
 from roadpulse.plans.workspace import new_run_dir
 from roadpulse.sources.bronze import bronze_column_names
@@ -148,7 +148,7 @@ def test_unusual_severities_train_and_are_predicted_as_they_are(spark):
             for i, value in enumerate([-1, 150, 2] * 40)]
     names = ["ID", "Severity", *severity.CATEGORIES, *severity.READINGS, "split"]
     fitted = severity.fit_forest(spark.createDataFrame(rows, names))
-    scored = severity.prediction_rows(fitted.predictions)
+    scored = severity.prediction_rows(fitted.predictions, "ID", "Severity")
     assert {r.prediction for r in scored.collect()} == {-1.0, 150.0, 2.0}
     assert scored.where("prediction <> Severity").count() == 0
 
@@ -167,3 +167,36 @@ def test_a_day_that_became_empty_loses_its_old_rows(spark):
     store.write_days(rows, [first, second])
     store.write_days(rows.where("ID = 'b'"), [first])
     assert [(r.ID, r.situation_date) for r in store.days().collect()] == [("b", second)]
+
+
+def test_feature_importances_are_shares(spark, small_dir):
+    rows = model_jobs.severity_model_feature_importance(spark, small_dir).orderBy("position").collect()
+    assert [(r.position, r.feature) for r in rows] == list(enumerate(severity.FEATURES))
+    assert all(0 <= r.importance <= 1 for r in rows) and abs(sum(r.importance for r in rows) - 1) < 1e-6
+    assert rows[severity.FEATURES.index("Country")].importance == 0  # all incidents are in one country
+
+
+def test_loaded_model_scores_every_incident_without_severity(spark, medium_dir):
+    got = model_jobs.missing_severity_scoring(spark, medium_dir).collect()
+    train = [r for r in model_jobs.train_test_split(spark, medium_dir).collect() if r.split == "train"]
+    seen = {name: {r[name] for r in train} for name in severity.CATEGORIES}
+    joined = reports.accident_weather_join(spark, medium_dir).where("Severity IS NULL").collect()
+    want = [(r.ID, r.event_date, r.City, r.State) for r in joined
+            if all(r[name] in seen[name] for name in severity.CATEGORIES)
+            and all(r[name] is not None and r[name] == r[name] for name in severity.READINGS)]
+    assert want and sorted(map(str, want)) == sorted(str((r.ID, r.event_date, r.City, r.State)) for r in got)
+    classes = {float(r.Severity) for r in train}
+    assert all(r.prediction in classes and 1 / len(classes) - 1e-9 <= r.probability <= 1 for r in got)
+
+
+def test_backtest_fits_on_earlier_months_only(spark, medium_dir):
+    got = model_jobs.severity_model_backtest(spark, medium_dir, ["2023-01", "2024-02"]).collect()
+    rows = reports.accident_weather_join(spark, medium_dir).dropna(
+        subset=["Severity", "event_date", *severity.FEATURES]).collect()
+    before = [r for r in rows if r.event_date < dt.date(2024, 2, 1)]
+    during = [r for r in rows if (r.event_date.year, r.event_date.month) == (2024, 2)]
+    seen = {name: {r[name] for r in before} for name in severity.CATEGORIES}
+    known = [r for r in during if all(r[name] in seen[name] for name in severity.CATEGORIES)]
+    assert tuple(got[0]) == (dt.date(2023, 1, 1), 0, 0, 0, None, None)
+    assert (got[1].n_train, got[1].n_test, got[1].n_scored) == (len(before), len(during), len(known))
+    assert got[1].f1 > got[1].baseline_f1
