@@ -32,9 +32,10 @@ class BronzeColumn:
 
     name: str
     raw_names: tuple[str, ...]
+    in_every_file: bool = False
 
 
-def _ordered_layout(first_seen: dict[str, tuple]) -> list[BronzeColumn]:
+def _ordered_layout(first_seen: dict[str, tuple], in_every_file: set[str]) -> list[BronzeColumn]:
     """Columns from {raw header name: (first date, position)}, in first-appearance order."""
     firsts: dict[str, tuple] = {}
     raws: dict[str, list[str]] = {}
@@ -44,7 +45,7 @@ def _ordered_layout(first_seen: dict[str, tuple]) -> list[BronzeColumn]:
         if clean not in firsts or key < firsts[clean]:
             firsts[clean] = key
     ordered = sorted(firsts, key=lambda c: firsts[c])
-    return [BronzeColumn(c, tuple(sorted(raws[c]))) for c in ordered]
+    return [BronzeColumn(c, tuple(sorted(raws[c])), len(raws[c]) == 1 and raws[c][0] in in_every_file) for c in ordered]
 
 
 def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
@@ -56,10 +57,13 @@ def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
     names = (
         accepted.select(DELIVERY_DATE, F.posexplode("raw_names").alias("pos", "raw_name"))
         .groupBy("raw_name")
-        .agg(F.min(F.struct(DELIVERY_DATE, "pos")).alias("first"))
+        .agg(F.min(F.struct(DELIVERY_DATE, "pos")).alias("first"), F.count(F.lit(1)).alias("n_files"))
         .collect()
     )
-    return _ordered_layout({r["raw_name"]: (r["first"][DELIVERY_DATE], r["first"]["pos"]) for r in names})
+    n_files = accepted.count()
+    # An accepted header has each name once, so the count of a name is that of its files.
+    return _ordered_layout({r["raw_name"]: (r["first"][DELIVERY_DATE], r["first"]["pos"]) for r in names},
+                           {r["raw_name"] for r in names if r["n_files"] == n_files})
 
 
 def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[BronzeColumn] | None = None) -> DataFrame:
@@ -67,7 +71,8 @@ def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[Br
 
     One output row per record whose ``source_file`` is an accepted delivery,
     repeats included; nothing is deduplicated or required and values are
-    copied unchanged.
+    copied unchanged.  A column that every file carries is the record column
+    itself, so filters on it reach the scan.
     """
     if layout is None:
         layout = bronze_layout(accepted)
@@ -81,6 +86,7 @@ def bronze_from_records(records: DataFrame, accepted: DataFrame, layout: list[Br
     exprs = []
     for column in layout:
         candidates = [
+            _sql_ident(record_column_name(raw)) if column.in_every_file else
             f"CASE WHEN array_contains(_raw_names, {_sql_string(raw)}) THEN {_sql_ident(record_column_name(raw))} END"
             for raw in column.raw_names
             if record_column_name(raw) in available

@@ -42,7 +42,7 @@ def test_plans_stay_in_the_jvm(spark, small_dir, job):
 
 def test_silver_scan_is_pruned_and_filtered(spark, small_dir):
     plan = _plan(reports.silver_accidents(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(source_file)" in plan
+    assert "PushedFilters: [IsNotNull(start_time), IsNotNull(end_time), IsNotNull(start_lat), IsNotNull(start_lng)" in plan
     assert "description" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
