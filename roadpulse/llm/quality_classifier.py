@@ -115,6 +115,8 @@ def train(documents: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 17) -
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Train on at most ``per_class`` labelled documents of each class outside the held-out fold.
 
+    The bias is set to the share of good texts among all usable labels, so that
+    scores mean the same however many of each class were left out of the sample.
     Without any usable label every text gets the score 0.5.
     """
     sample = labelled_sample(docs, labels, "quality", ~in_fold(F.col("doc_id"), FOLDS, HELD_OUT_FOLD), per_class)
@@ -132,18 +134,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
                 ids.append(kept.astype("<i4").tobytes())
                 counts.append(total[kept].astype("<f4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(counts, pa.binary()), batch["label"]],
-                ["doc_id", "ids", "counts", "label"],
+                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(counts, pa.binary()), batch["label"], batch["weight"]],
+                ["doc_id", "ids", "counts", "label", "weight"],
             )
 
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    rows = sample.select("doc_id", text, "label").mapInArrow(features, "doc_id long, ids binary, counts binary, label int")
-    documents = []
+    schema = "doc_id long, ids binary, counts binary, label int, weight double"
+    rows = sample.select("doc_id", text, "label", "weight").mapInArrow(features, schema)
+    documents, weights = [], {}
     for row in sorted(rows.toLocalIterator(), key=lambda r: r.doc_id):
         counts = np.frombuffer(row.counts, "<f4")
         if len(counts):
             documents.append((np.frombuffer(row.ids, "<i4"), counts / (counts.sum() + PRIOR_FEATURES), row.label))
-    return train(documents) if documents else QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
+            weights[row.label] = row.weight
+    if not documents:
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
+    model = train(documents)
+    if len(weights) == 2:
+        # Each good document of the sample stands for so many times the labelled ones that a poor one does.
+        model.bias += float(np.log(weights[1] / weights[0]))
+    return model
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -210,6 +210,16 @@ def test_classifiers_on_held_out_documents(spark, medium_dir, docs, nothing):
         assert report(nothing, labels).count() == 0
 
 
+def test_quality_scores_keep_the_share_of_good_labels_when_sampled(spark):
+    """Texts that say nothing of their quality score as often good as labels are, whatever the sample's size."""
+    texts = spark.createDataFrame([(i, "the same words") for i in range(700)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(700)], "doc_id long, quality int")
+    for per_class in (40, 1000):
+        model = quality_classifier.fit_quality(texts, labels, per_class)
+        score = quality_classifier.quality_scores(texts.limit(1), model).first().score
+        assert abs(score - 6 / 7) < 0.05
+
+
 def test_languages_of_pages(spark, docs, nothing):
     """Invented pages in two invented languages."""
     texts = spark.createDataFrame(
