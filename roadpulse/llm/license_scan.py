@@ -1,72 +1,25 @@
 """Licences of files: by their own notices, else by the licence file of the nearest folder above.
 
-Every line that speaks of a licence is compared with templates by the cosine of
-sparse TF-IDF vectors.  A file without a notice of its own inherits what the
-licence files of its nearest ancestor folder say, found by joining folder paths.
+A file's own notices are full licence texts, standard headers, sentences that name
+a licence and SPDX identifiers.  A file without any inherits what the licence files
+of its nearest ancestor folder say, found by joining folder paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from roadpulse.llm.tables import stored
+from roadpulse.llm.licence_notices import NOTICE, LicenceNotices
+from roadpulse.llm.tables import small_batches, stored
 
-#: The wording by which texts usually name each licence.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0, the Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"),
-)
-#: Lines are compared if they have one of these words.
-NOTICE = r"(?i)\b(?:licen[cs]e[ds]?|permission|redistribution|creative commons|public domain)\b"
-#: Least cosine of a match.
-LEAST_COSINE = 0.6
 #: File names that speak for their whole folder.
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)[^/]*$"
 
 
-def _terms(rows: DataFrame, key: str, text: str) -> DataFrame:
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?!\p{N}|\p{L})"), lambda w: w != "")
-    return rows.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(F.count("*").alias("tf"))
-
-
-def template_rows(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, words string")
-
-
-def match_notices(lines: DataFrame) -> DataFrame:
-    """The best template of each distinct ``line`` that reaches ``LEAST_COSINE``: ``line``, ``license``, ``cosine``."""
-    templates = template_rows(lines.sparkSession)
-    wanted = _terms(templates, "template", "words")
-    seen = wanted.groupBy("term").agg(F.count("*").alias("df"))
-    idf = F.log(F.lit((1 + len(TEMPLATES))) / (1 + F.coalesce("df", F.lit(0)))) + 1
-
-    def weighted(terms: DataFrame, key: str) -> DataFrame:
-        """Terms with TF-IDF weights scaled to unit length."""
-        weights = terms.join(F.broadcast(seen), "term", "left").withColumn("w", F.col("tf") * idf)
-        return weights.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") ** 2).over(Window.partitionBy(key))))
-
-    known = weighted(wanted, "template").select("template", "term", F.col("w").alias("tw"))
-    scored = weighted(_terms(lines, "line", "line"), "line").join(F.broadcast(known), "term")
-    scored = scored.groupBy("line", "template").agg(F.sum(F.col("w") * F.col("tw")).alias("cosine"))
-    best = scored.where(F.col("cosine") >= LEAST_COSINE).groupBy("line")
-    best = best.agg(F.max(F.struct("cosine", (-F.col("template")).alias("order"))).alias("best"))
-    named = templates.select((-F.col("template")).alias("order"), "license")
-    return best.select("line", "best.*").join(F.broadcast(named), "order").select("line", "license", "cosine")
-
-
 def file_licenses(files: DataFrame) -> DataFrame:
     """One row per file: ``doc_id``, ``path``, ``licenses``, ``origin`` and ``folder``.
 
@@ -76,16 +29,22 @@ def file_licenses(files: DataFrame) -> DataFrame:
     nearest folder at or above the file that has any, and null if neither exists.
     Missing texts have no notices, and files without a path inherit nothing.
     """
-    text = F.coalesce(files["text"].cast("string"), F.lit(""))
-    lines = F.array_distinct(F.filter(F.split(text, r"[\r\n]+"), lambda line: line.rlike(NOTICE)))
-    rows = stored(files.select(files["doc_id"].cast("long").alias("doc_id"), files["path"].cast("string").alias("path"), lines.alias("lines")))
-    notices = rows.select("doc_id", "path", F.explode("lines").alias("line"))
-    found = notices.join(match_notices(notices.select("line").distinct()), "line")
-    own = found.groupBy("doc_id", "path").agg(F.array_sort(F.collect_set("license")).alias("own"))
-    own = stored(own)
+    shared = files.sparkSession.sparkContext.broadcast(LicenceNotices())
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notices = shared.value
+        for batch in small_batches(batches):
+            own = [notices.of(text) or None if text else None for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["path"], pa.array(own, pa.list_(pa.string()))], ["doc_id", "path", "own"])
+
+    text = files["text"].cast("string")
+    speaking = files.select(
+        files["doc_id"].cast("long").alias("doc_id"), files["path"].cast("string").alias("path"), F.when(text.rlike(NOTICE), text).alias("text")
+    )
+    rows = stored(speaking.mapInArrow(find, "doc_id long, path string, own array<string>"))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    by_folder = own.where(F.col("path").rlike(LICENCE_FILE)).select(folder.alias("folder"), F.explode("own").alias("license"))
+    by_folder = rows.where(F.col("path").rlike(LICENCE_FILE)).select(folder.alias("folder"), F.explode("own").alias("license"))
     by_folder = by_folder.groupBy("folder").agg(F.array_sort(F.collect_set("license")).alias("granted"))
     parts = F.split(folder, "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
@@ -95,9 +54,7 @@ def file_licenses(files: DataFrame) -> DataFrame:
     nearest = nearest.groupBy("own_folder").agg(
         F.max_by(F.struct("folder", "granted"), F.length("folder") + F.when(F.col("folder") == "", -1).otherwise(0)).alias("nearest")
     )
-    same = rows["doc_id"].eqNullSafe(own["doc_id"]) & rows["path"].eqNullSafe(own["path"])
-    joined = rows.join(own, same, "left").select(rows["doc_id"], rows["path"], "own", F.regexp_replace(rows["path"], r"/?[^/]*$", "").alias("own_folder"))
-    joined = joined.join(nearest, "own_folder", "left")
+    joined = rows.withColumn("own_folder", folder).join(nearest, "own_folder", "left")
     has_own = F.col("own").isNotNull()
     return joined.select(
         "doc_id",

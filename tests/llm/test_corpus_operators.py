@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -25,6 +26,7 @@ from roadpulse.llm import (
     toxicity,
 )
 from roadpulse.llm.components import connected_components
+from roadpulse.llm.licence_notices import LicenceNotices, licence_texts
 from roadpulse.llm.queries import byte_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row string, label string"
@@ -255,6 +257,29 @@ def test_licenses_are_own_or_inherited(spark):
     }
 
 
+def test_licence_texts_headers_and_identifiers():
+    notices, texts = LicenceNotices(), dict(licence_texts())
+    for name, text in texts.items():
+        wrapped = "\n".join(" * " + line for part in text.split("\n\n") for line in [*textwrap.wrap(part, 60), ""])
+        assert notices.of(text) == notices.of(f"/*\n{wrapped}*/\nint main() {{ return 0; }}") == [name]
+    # The holder is made up for the test.
+    other_holder = texts["BSD-3-Clause"].replace("the University", "Example Ltd").replace("REGENTS", "COPYRIGHT HOLDERS")
+    assert notices.of(other_holder) == ["BSD-3-Clause"]
+    assert notices.of(texts["MIT"] + "\n\nCopyright (c) Example Ltd\n\n" + other_holder) == ["BSD-3-Clause", "MIT"]
+    header = """# Example is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# You should have received a copy of the GNU {} Public License
+# along with Example.  If not, see <https://www.gnu.org/licenses/>.
+import example"""
+    for kind, version, name in (("General", 2, "GPL-2.0"), ("General", 3, "GPL-3.0"), ("Lesser General", 3, "LGPL-3.0"), ("Affero General", 3, "AGPL-3.0")):
+        assert notices.of(header.format(kind, version, kind)) == [name]
+    assert notices.of("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR ISC */\nint x;") == ["GPL-2.0", "ISC"]
+    assert notices.of("GNU GENERAL PUBLIC LICENSE") == []
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, small_dir):
     pipeline = pytest.importorskip("corpus_pipeline")
     assert "TOKENIZER_DIR" in os.environ
