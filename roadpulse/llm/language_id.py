@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import small_batches, stored
 from roadpulse.llm.word_values import WordValues, sums_by_text
 
-#: Labelled texts of each language that the text model is fitted on, about, and languages at most.
-SAMPLE_PER_LANGUAGE, LANGUAGES = 1000, 64
+#: Labelled texts of each language that the text model is fitted on, about.
+SAMPLE_PER_LANGUAGE = 1000
 #: Hash buckets of byte trigrams.
 BUCKETS = 1 << 15
 #: However long a text is, its evidence counts as that of so many trigrams.
@@ -41,17 +41,23 @@ def trigrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (grams * np.uint32(2654435769)) >> np.uint32(17), counts
 
 
+def hash_limit(wanted: int, size: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of ``size`` rows lie, or all rows if there are fewer."""
+    return min(2**64 - 1, 2**64 * wanted // size) - 2**63
+
+
 def learn_trigrams(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages of the labelled texts, and the log-probability of each trigram bucket in each."""
     known = docs.select(docs["doc_id"], docs["text"].cast("string").alias("text"), docs["lang"].cast("string").alias("lang"))
     known = known.dropna()
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    names = sorted(row.lang for row in sizes)
+    sizes = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
+    names = sorted(sizes)
     if not names:
         return ["und"], np.zeros((BUCKETS, 1), np.float32)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = F.create_map(*(F.lit(x) for row in sizes for x in (row.lang, int(1_000_000 * per_language / row["count"]))))
-    sample = known.where(draw < share[F.col("lang")]).select(F.col("text").cast("binary").alias("text"), "lang")
+    below = [(lang, hash_limit(per_language, size)) for lang, size in sizes.items()]
+    limits = docs.sparkSession.createDataFrame(below, "lang string, below long")
+    sample = known.join(F.broadcast(limits), "lang").where(F.xxhash64("doc_id") <= F.col("below"))
+    sample = sample.select(F.col("text").cast("binary").alias("text"), "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -66,10 +72,12 @@ def learn_trigrams(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
             )
 
     rows = sample.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    table = np.full((BUCKETS, len(names)), 0.5)
+    table = np.full((BUCKETS, len(names)), 0.5, np.float32)
+    column = {name: at for at, name in enumerate(names)}
     for row in rows.toLocalIterator():
-        table[row.bucket, names.index(row.lang)] += row.n
-    return names, np.log(table / table.sum(axis=0)).astype(np.float32)
+        table[row.bucket, column[row.lang]] += row.n
+    table /= table.sum(axis=0, dtype=np.float64).astype(np.float32)
+    return names, np.log(table, out=table)
 
 
 def page_evidence(pages: DataFrame, names: list[str], table: np.ndarray) -> DataFrame:
@@ -121,35 +129,45 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     evidence = stored(page_evidence(pages, names, table))
     size = len(names)
     total = F.aggregate("text_odds", F.lit(0.0), lambda a, x: a + F.exp(x))
-    chances = [F.exp(F.col("text_odds")[i]) / total for i in range(size)]
-    rows = evidence.withColumns({f"t{i}": chance for i, chance in enumerate(chances)})
+    chances = F.transform("text_odds", lambda x: F.exp(x) / F.col("total"))
+    rows = evidence.withColumn("total", total).withColumn("chances", chances).drop("total")
 
     def counted(*keys: str) -> DataFrame:
-        name = keys[0] if keys else "all"
-        return rows.groupBy(*keys).agg(*(F.sum(f"t{i}").alias(f"{name}{i}") for i in range(size)))
+        """Pages in each language by their texts, as one array per key."""
+        sums = rows.groupBy(*keys).agg(*(F.sum(F.col("chances")[i]).alias(f"n{i}") for i in range(size)))
+        return sums.select(*keys, F.array(*(f"n{i}" for i in range(size))).alias(f"{keys[0] if keys else 'all'}_pages"))
 
-    everywhere = counted().first()
-    overall = [max(everywhere[i] or 0.0, 1e-3) for i in range(size)]
-    overall = [value / sum(overall) for value in overall]
+    overall = np.array([max(value or 0.0, 1e-3) for value in counted().first()[0]])
+    overall /= overall.sum()
     for key in ("suffix", "domain", "host", "declared"):
         rows = rows.join(counted(key), key)
 
-    def leaned(level: str, wider: list[Column]) -> list[Column]:
+    def leaned(pages_there: np.ndarray, own: np.ndarray, wider: np.ndarray) -> np.ndarray:
         """Shares at a level, without the page's own text, which is counted apart."""
-        own = [F.greatest(F.col(f"{level}{i}") - F.col(f"t{i}"), F.lit(0.0)) for i in range(size)]
-        pages_there = sum(own[1:], own[0])
-        return [(own[i] + PRIOR_PAGES * wider[i]) / (pages_there + PRIOR_PAGES) for i in range(size)]
-
-    prior = [F.lit(value) for value in overall]
-    for level in ("suffix", "domain", "host"):
-        rows = rows.withColumns({f"{level}_prior{i}": share for i, share in enumerate(leaned(level, prior))})
-        prior = [F.col(f"{level}_prior{i}") for i in range(size)]
-    by_declared = leaned("declared", [F.lit(value) for value in overall])
-    odds = [F.col("text_odds")[i] + F.log(prior[i]) + F.log(by_declared[i]) - F.log(F.lit(overall[i])) for i in range(size)]
-    ranked = F.array(*(F.struct(odds[i].alias("odds"), F.lit(names[i]).alias("lang")) for i in range(size)))
-    rows = rows.withColumn("ranked", ranked).withColumn("best", F.array_max("ranked"))
-    chance = 1 / F.aggregate("ranked", F.lit(0.0), lambda a, x: a + F.exp(x["odds"] - F.col("best.odds")))
-    text_lang = F.array(*map(F.lit, names))[(F.array_position("text_odds", F.array_max("text_odds")) - 1).cast("int")]
-    return rows.select(
-        "page_id", F.col("best.lang").alias("lang"), chance.alias("confidence"), text_lang.alias("text_lang"), "declared", "host"
-    )
+        others = np.maximum(pages_there - own, 0.0)
+        return (others + PRIOR_PAGES * wider) / (others.sum(axis=1, keepdims=True) + PRIOR_PAGES)
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            text_odds, own, *levels, declared = (
+                batch[name].flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                for name in ("text_odds", "chances", "suffix_pages", "domain_pages", "host_pages", "declared_pages")
+            )
+            prior = overall
+            for level in levels:
+                prior = leaned(level, own, prior)
+            odds = text_odds + np.log(prior) + np.log(leaned(declared, own, overall)) - np.log(overall)
+            # Of equally likely languages the last by name is taken.
+            best = size - 1 - odds[:, ::-1].argmax(axis=1)
+            confidence = 1 / np.exp(odds - odds.max(axis=1, keepdims=True)).sum(axis=1)
+            langs = pa.array(names, pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["page_id"], langs.take(pa.array(best)), pa.array(confidence, pa.float64()),
+                    langs.take(pa.array(text_odds.argmax(axis=1))), batch["declared"], batch["host"],
+                ],
+                ["page_id", "lang", "confidence", "text_lang", "declared", "host"],
+            )
+
+    schema = "page_id long, lang string, confidence double, text_lang string, declared string, host string"
+    return rows.mapInArrow(fuse, schema)

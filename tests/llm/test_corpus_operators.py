@@ -237,6 +237,20 @@ def test_languages_of_pages(spark, docs, nothing):
     assert language_id.identify_languages(pages.limit(0), texts).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    """Invented languages, each with words of its own, more than a few common ones."""
+    draw = random.Random(5)
+    words = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for _ in range(90)]
+    texts = [(i, " ".join(draw.choices(words[i % 90], k=30)), f"l{i % 90:02}") for i in range(270)]
+    pages = [(i, None, f"<p>{' '.join(draw.choices(own, k=20))}</p>") for i, own in enumerate(words)]
+    texts = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.lang for r in language_id.identify_languages(pages, texts).collect()} == {i: f"l{i:02}" for i in range(90)}
+    for size in (10, 10**6, 10**10, 10**13):
+        share = (language_id.hash_limit(1000, size) + 2**63) / 2**64
+        assert share * size == pytest.approx(min(size, 1000), rel=0.01)
+
+
 def test_licenses_are_own_or_inherited(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."),
