@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (
+    centroid_clusters,
     decontamination,
+    exact_copies,
+    fill_in_middle,
     language_id,
     near_duplicates,
     packing,
@@ -77,3 +80,18 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether rules and outlier test keep it."""
     return quality_rules.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding vector."""
+    return centroid_clusters.cluster_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-middle training."""
+    return fill_in_middle.fill_in_middle_report(read_table(spark, tables_dir, "documents"))
+
+
+def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of each document."""
+    return exact_copies.copy_report(read_table(spark, tables_dir, "documents"))
