@@ -4,7 +4,7 @@ Test items are normalised into words and cut into windows of consecutive words.
 The windows go to every task as a hash set; a task slides over the words of its
 documents, looks each window up and confirms a hit on the words themselves.  A
 block of windows has a fixed largest size; a benchmark with more windows is
-scanned for in several blocks whose hits are merged per document.
+looked up in several blocks, whose hits are merged in each row.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from roadpulse.llm.tables import small_batches, texts_as_bytes
+from roadpulse.llm.tables import ROWS_AT_A_TIME, small_batches
 
 #: Words in a window; an item with fewer words is one window.
 WINDOW_WORDS = 10
@@ -32,13 +34,11 @@ _WORD_BYTES = bytes(
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_HITS_SCHEMA = "doc_id long, n_words long, spans array<struct<first:long,past:long>>, items array<string>"
-_HITS_ARROW = pa.schema(
+_HITS = StructType(
     [
-        ("doc_id", pa.int64()),
-        ("n_words", pa.int64()),
-        ("spans", pa.list_(pa.struct([("first", pa.int64()), ("past", pa.int64())]))),
-        ("items", pa.list_(pa.string())),
+        StructField("n_words", LongType()),
+        StructField("spans", ArrayType(StructType([StructField("first", LongType()), StructField("past", LongType())]))),
+        StructField("items", ArrayType(StringType())),
     ]
 )
 
@@ -123,75 +123,79 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     return rows.mapInArrow(cut, "window binary, item_id string").distinct()
 
 
-def _scan(docs: DataFrame, index: PassageIndex) -> DataFrame:
+def _hits(docs: DataFrame, index: PassageIndex) -> Column:
+    """Words, hit ranges and found items of each row of ``docs``, as a column of it."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            n_words, spans, items = [], [], []
-            texts = [normalised_words(text) for text in batch["text"].to_pylist()]
-            for words, (hit, held) in zip(texts, shared.value.search(texts), strict=True):
-                n_words.append(len(words))
-                spans.append([{"first": a, "past": b} for a, b in hit])
-                items.append(sorted(held))
-            arrays = [batch["doc_id"], n_words, spans, items]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a, f.type) if isinstance(a, list) else a for a, f in zip(arrays, _HITS_ARROW, strict=True)],
-                schema=_HITS_ARROW,
-            )
+    @F.arrow_udf(_HITS)
+    def scan(texts: pa.Array) -> pa.Array:
+        rows = []
+        for at in range(0, len(texts), ROWS_AT_A_TIME):
+            part = [normalised_words(text) for text in texts.slice(at, ROWS_AT_A_TIME).to_pylist()]
+            for words, (spans, items) in zip(part, shared.value.search(part), strict=True):
+                rows.append({"n_words": len(words), "spans": [{"first": a, "past": b} for a, b in spans], "items": sorted(items)})
+        return pa.array(rows, to_arrow_type(_HITS))
 
-    return texts_as_bytes(docs).mapInArrow(scan, _HITS_SCHEMA)
+    return scan(F.coalesce(docs["text"].cast("string"), F.lit("")).cast("binary"))
 
 
-def benchmark_passages(
+def _joined(spans: Column) -> Column:
+    """Sorted ranges with overlapping or touching ones merged."""
+
+    def add(out: Column, span: Column) -> Column:
+        last = F.try_element_at(out, F.lit(-1))
+        longer = F.struct(last["first"].alias("first"), F.greatest(span["past"], last["past"]).alias("past"))
+        touches = (F.size(out) > 0) & (span["first"] <= last["past"])
+        return F.when(touches, F.concat(F.slice(out, 1, F.size(out) - 1), F.array(longer))).otherwise(F.concat(out, F.array(span)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<first:bigint,past:bigint>>"), add)
+
+
+def with_passages(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_windows: int = BLOCK_WINDOWS
 ) -> DataFrame:
-    """Where each document repeats test items.
-
-    One row per document: ``doc_id``, ``n_words``, ``spans`` (ranges of word
-    numbers inside an occurring window, merged) and ``items`` (ids of the items
-    that own such a window, as sorted text).  Missing and empty texts have no
-    words and no hits; so do all documents when the benchmark is empty.  Items
-    with a missing id count for the spans but are not listed.  Rows that repeat a
-    ``doc_id`` stay apart unless the benchmark needs several blocks, which merges them.
+    """The rows of ``docs`` with a column ``_passages`` that says where each repeats test items.
+
+    Its fields are ``n_words``, ``spans`` (ranges of word numbers inside an occurring
+    window, merged) and ``items`` (ids of the items that own such a window, as sorted
+    text).  Every row is scanned by itself, for all blocks of windows in one pass.
     """
     windows = item_windows(benchmark, window_words)
     blocks = max(1, -(-windows.count() // block_windows))
     block = F.pmod(F.xxhash64("window"), F.lit(blocks))
-    scans = [
-        _scan(docs, PassageIndex((bytes(r.window), r.item_id) for r in windows.where(block == k).toLocalIterator()))
-        for k in range(blocks)
-    ]
+    names = [f"_passages_{k}" for k in range(blocks)]
+    scans = {
+        name: _hits(docs, PassageIndex((bytes(r.window), r.item_id) for r in windows.where(block == k).toLocalIterator()))
+        for k, name in enumerate(names)
+    }
+    scanned = docs.select("*", *(scan.alias(name) for name, scan in scans.items()))
     if blocks == 1:
-        return scans[0]
-    hits = scans[0]
-    for scan in scans[1:]:
-        hits = hits.unionByName(scan)
-    spans = F.array_sort(F.flatten(F.collect_list("spans")))
-    joined = F.aggregate(
-        spans,
-        F.array().cast("array<struct<first:bigint,past:bigint>>"),
-        lambda out, s: F.when(
-            (F.size(out) > 0) & (s["first"] <= F.try_element_at(out, F.lit(-1))["past"]),
-            F.concat(
-                F.slice(out, 1, F.size(out) - 1),
-                F.array(
-                    F.struct(
-                        F.try_element_at(out, F.lit(-1))["first"].alias("first"),
-                        F.greatest(s["past"], F.try_element_at(out, F.lit(-1))["past"]).alias("past"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(out, F.array(s))),
+        return scanned.withColumnRenamed(names[0], "_passages")
+    spans, items = (F.flatten(F.array(*(F.col(name)[field] for name in names))) for field in ("spans", "items"))
+    merged_hits = F.struct(
+        F.col(names[0])["n_words"].alias("n_words"),
+        _joined(F.array_sort(spans)).alias("spans"),
+        F.array_sort(F.array_distinct(items)).alias("items"),
     )
-    items = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items"))))
-    return hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), joined.alias("spans"), items.alias("items"))
+    return scanned.withColumn("_passages", merged_hits).drop(*names)
+
+
+def benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_windows: int = BLOCK_WINDOWS
+) -> DataFrame:
+    """Where each document repeats test items: ``doc_id``, ``n_words``, ``spans`` and ``items``, one row per document.
+
+    Missing and empty texts have no words and no hits; so do all documents when the
+    benchmark is empty.  Items with a missing id count for the spans but are not
+    listed.  Rows that repeat a ``doc_id`` or have none stay apart.
+    """
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
+    return with_passages(rows, benchmark, window_words, block_windows).select("doc_id", "_passages.*")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that repeat no window of a test item, with all their columns."""
-    hit = benchmark_passages(docs, benchmark, window_words).where(F.size("spans") > 0)
-    return docs.join(hit.select(F.col("doc_id").alias("_hit_id")), F.col("_hit_id") == docs["doc_id"], "left_anti")
+    """The rows that repeat no window of a test item, with all their columns; each is judged by its own text."""
+    return with_passages(docs, benchmark, window_words).where(F.size("_passages.spans") == 0).drop("_passages")
 
 
 def passage_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

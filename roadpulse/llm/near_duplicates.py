@@ -92,17 +92,20 @@ def likely_pairs(registers: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.
     return kept
 
 
-def pairs_apart(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Likely pairs of a block that are in different groups and agree on no band before the block's own."""
-    label, own, sizes = (block[name].to_numpy() for name in ("label", "own", "size"))
+def pairs_apart(block: pa.Table, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Likely pairs of a block that are in different groups and agree on no band before the block's own.
+
+    They come some at a time, and ``group`` is read anew for each lot: what the caller has
+    joined by then is not paired again, so pairs never pile up.
+    """
+    own, sizes = block["own"].to_numpy(), block["size"].to_numpy()
     registers = np.frombuffer(b"".join(block["registers"].to_pylist()), "<u2").reshape(block.num_rows, REGISTERS)
     bands = registers.view("<u8")
     band = block["band"][0].as_py()
     across = block["low"][0] != block["high"][0]
-    firsts, seconds = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     n = block.num_rows
     for some in np.array_split(np.arange(n), n * n // 40_000 + 1):
-        apart = (np.arange(n) > some[:, None]) & (label != label[some, None])
+        apart = (np.arange(n) > some[:, None]) & (group != group[some, None])
         if across:
             apart &= own != own[some, None]
         i, j = np.nonzero(apart)
@@ -110,9 +113,7 @@ def pairs_apart(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         new = ~(bands[i, :band] == bands[j, :band]).any(axis=1)
         i, j = i[new], j[new]
         kept = likely_pairs(registers, sizes, i, j)
-        firsts.append(i[kept])
-        seconds.append(j[kept])
-    return np.concatenate(firsts), np.concatenate(seconds)
+        yield i[kept], j[kept]
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -208,18 +209,21 @@ def _links_left(buckets: DataFrame, labels: DataFrame, sets: DataFrame, texts: D
     tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def with_partners(rows: pa.Table) -> pa.Table:
-        return rows.take(np.unique(np.concatenate(pairs_apart(rows))))
+        likely = np.zeros(rows.num_rows, bool)
+        for pair in pairs_apart(rows, rows["label"].to_numpy()):
+            likely[np.concatenate(pair)] = True
+        return rows.filter(pa.array(likely))
 
     def link(rows: pa.Table) -> pa.Table:
-        first, second = pairs_apart(rows)
         hashes, begins, ends = shingles(hashed_words(rows["text"].to_pylist(), lower=True))
         sets = [np.unique(hashes[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
         ids, group = rows["doc_id"].to_pylist(), rows["label"].to_numpy().copy()
         links = []
-        for i, j in zip(first.tolist(), second.tolist(), strict=True):
-            if group[i] != group[j] and similar(sets[i], sets[j]):
-                links.append((ids[i], ids[j]))
-                group[group == group[j]] = group[i]
+        for first, second in pairs_apart(rows, group):
+            for i, j in zip(first.tolist(), second.tolist(), strict=True):
+                if group[i] != group[j] and similar(sets[i], sets[j]):
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
         return pa.table([pa.array([pair[end] for pair in links], pa.int64()) for end in (0, 1)], ["a", "b"])
 
     near = rows.repartition(tasks, *block).groupBy(*block).applyInArrow(with_partners, rows.schema)

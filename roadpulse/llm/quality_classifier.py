@@ -17,11 +17,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from roadpulse.llm.labelled import in_fold, labelled_sample
-from roadpulse.llm.tables import small_batches, texts_as_bytes
+from roadpulse.llm.tables import ROWS_AT_A_TIME, small_batches
 from roadpulse.llm.word_values import WordValues, sums_by_text
 
 #: Hash buckets, each with a learned vector of so many dimensions.
@@ -156,21 +157,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
     return model
 
 
-def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every document.
+def quality_score(docs: DataFrame, model: QualityModel) -> Column:
+    """The score (0 to 1, higher is better) of each row of ``docs``, as a column of it.
 
     Missing and empty texts have no features and get the score of the bias alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(DoubleType())
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         values = WordValues(shared.value.word_rows)
-        for batch in small_batches(batches):
-            texts = [text.split() for text in batch["text"].to_pylist()]
-            scores = shared.value.scores(texts, values)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
+        for batch in texts:
+            parts = [batch.slice(at, ROWS_AT_A_TIME).to_pylist() for at in range(0, len(batch), ROWS_AT_A_TIME)]
+            scores = [shared.value.scores([text.split() for text in part], values) for part in parts]
+            yield pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
+
+    return score(F.coalesce(docs["text"].cast("string"), F.lit("")).cast("binary"))
 
-    return texts_as_bytes(docs).mapInArrow(score, "doc_id long, score double")
+
+def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score`` of every document; rows that repeat an id are scored each."""
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), quality_score(docs, model).alias("score"))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -181,6 +188,5 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
-    poor = quality_scores(docs, fit_quality(docs, labels)).where(F.col("score") < GOOD_FROM)
-    return docs.join(poor.select(F.col("doc_id").alias("_poor_id")), F.col("_poor_id") == docs["doc_id"], "left_anti")
+    """The rows that the classifier accepts, with all their columns; each is judged by its own text."""
+    return docs.where(quality_score(docs, fit_quality(docs, labels)) >= GOOD_FROM)

@@ -6,9 +6,9 @@ holds a whole block of the index wherever it stands, so only windows around a hi
 can repeat.  These are compared as a whole, and each that has an earlier twin is
 removed; overlapping ones add up to maximal repeats.
 
-Documents are handled in chunks.  A chunk sends its hashes packed by hash range,
-one row per range, and gets one bit per hash back, so a hash that occurs in very
-many documents costs no more than any other.
+Documents are handled in chunks.  A chunk sends each of its different hashes once,
+packed by hash range, one row per range, and gets one bit per hash back.  A passage
+that stands in very many documents so costs a range no more than one hash per chunk.
 """
 
 from __future__ import annotations
@@ -20,34 +20,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.word_hashes import Words, hashed_words
+from roadpulse.llm.word_hashes import SECOND_BASE, Words, hashed_words
 
 #: A run of so many words that occurs before is removed.
 WINDOW_WORDS = 20
 #: Length of the index's blocks; a window always holds a whole one.
 BLOCK_WORDS = 10
 #: Bytes of text in a chunk, about; a longer document is a chunk by itself.
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 8_000_000
 
-_QUESTIONS = "part int, chunk long, step int, keys binary, marks binary, docs binary, sizes binary"
+_QUESTIONS = "part int, chunk long, step int, keys binary, indexed binary, again binary, checks binary, docs binary"
 _ANSWERS = "chunk long, step int, part int, found binary"
 
 
-def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys dealt out by their remainder: order, the parts that have any, and where each begins."""
-    part = (keys % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    present, begins = np.unique(part[order], return_index=True)
-    return order, present, np.append(begins, len(keys))
+class Distinct:
+    """The different hashes of a chunk in order, dealt into ranges."""
 
+    def __init__(self, keys: np.ndarray, parts: int) -> None:
+        self.keys, self.first, self.number = np.unique(keys, return_index=True, return_inverse=True)
+        part = ((self.keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+        self.parts, begins = np.unique(part, return_index=True)
+        self.ranges = list(zip(begins.tolist(), [*begins[1:].tolist(), len(part)], strict=True)) if len(part) else []
 
-def _answered(answers: pa.Table, step: int, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The bits of one step, put back in the order of the keys they belong to."""
-    rows = sorted((r for r in answers.select(["step", "part", "found"]).to_pylist() if r["step"] == step), key=lambda r: r["part"])
-    found = np.zeros(len(order), bool)
-    for row, a, b in zip(rows, begins[:-1], begins[1:], strict=True):
-        found[order[a:b]] = np.unpackbits(np.frombuffer(row["found"], np.uint8), count=b - a)
-    return found
+    def packed(self, values: np.ndarray) -> list[bytes]:
+        """Values of the different hashes as bytes, a piece per range; truth values take a bit each."""
+        pack = np.packbits if values.dtype == bool else np.ascontiguousarray
+        return [pack(values[a:b]).tobytes() for a, b in self.ranges]
+
+    def answered(self, answers: pa.Table, step: int) -> np.ndarray:
+        """The bits of one step, for every hash of the chunk."""
+        rows = sorted((r for r in answers.select(["step", "part", "found"]).to_pylist() if r["step"] == step), key=lambda r: r["part"])
+        found = [np.unpackbits(np.frombuffer(r["found"], np.uint8), count=b - a) for r, (a, b) in zip(rows, self.ranges, strict=True)]
+        return np.concatenate([np.zeros(0, np.uint8), *found]).astype(bool)[self.number]
 
 
 def _chunk_words(chunk: pa.Table) -> tuple[pa.Table, Words]:
@@ -66,37 +70,36 @@ def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _suspects(words: Words, answers: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that hold a block found elsewhere: first words and hashes."""
     first, keys, _ = _blocks(words)
-    order, _, begins = _by_part(keys, parts)
-    hit = np.zeros(len(words.hashes) + 1, np.int64)
-    hit[first[_answered(answers, 1, order, begins)] + 1] = 1
+    hit = np.zeros(len(words.hashes) + 1, np.int32)
+    hit[first[Distinct(keys, parts).answered(answers, 1)] + 1] = 1
     hits = np.cumsum(hit)
     first, keys = words.windows(WINDOW_WORDS)
     near = hits[first + WINDOW_WORDS - BLOCK_WORDS + 1] > hits[first]
     return first[near], keys[near]
 
 
-def _binaries(values: list[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary())
-
-
-def _questions(step: int, chunk: int, present: np.ndarray, columns: list[list[bytes]]) -> pa.Table:
-    size = len(present)
-    ids = [pa.array(present, pa.int32()), pa.array([chunk] * size, pa.int64()), pa.array([step] * size, pa.int32())]
-    names = ["part", "chunk", "step", "keys", "marks", "docs", "sizes"]
-    return pa.table([*ids, *map(_binaries, columns)], names)
+def _questions(step: int, chunk: int, asked: Distinct, **columns: np.ndarray) -> pa.Table:
+    size = len(asked.parts)
+    ids = [pa.array(asked.parts, pa.int32()), pa.array([chunk] * size, pa.int64()), pa.array([step] * size, pa.int32())]
+    names = ["keys", "indexed", "again", "checks", "docs"]
+    packed = [pa.array(asked.packed(columns[name]) if name in columns else [None] * size, pa.binary()) for name in names]
+    return pa.table([*ids, *packed], ["part", "chunk", "step", *names])
 
 
 def _ask_blocks(parts: int) -> Callable[[pa.Table], pa.Table]:
     def ask(chunk: pa.Table) -> pa.Table:
-        number = chunk["chunk"][0].as_py()
         _, words = _chunk_words(chunk)
         _, keys, indexed = _blocks(words)
-        order, present, begins = _by_part(keys, parts)
-        sent = (keys[order] >> np.uint64(32)).astype(np.uint32)
-        ranges = list(zip(begins[:-1], begins[1:], strict=True)) if len(present) else []
-        marks = [np.packbits(indexed[order[a:b]]).tobytes() for a, b in ranges]
-        nothing = [b""] * len(ranges)
-        return _questions(1, number, present, [[sent[a:b].tobytes() for a, b in ranges], marks, nothing, nothing])
+        asked = Distinct(keys, parts)
+        size = len(asked.keys)
+        return _questions(
+            1,
+            chunk["chunk"][0].as_py(),
+            asked,
+            keys=asked.keys.astype(np.uint32),
+            indexed=np.bincount(asked.number[indexed], minlength=size) > 0,
+            again=np.bincount(asked.number, minlength=size) > 1,
+        )
 
     return ask
 
@@ -104,57 +107,59 @@ def _ask_blocks(parts: int) -> Callable[[pa.Table], pa.Table]:
 def _ask_windows(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def ask(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not chunk.num_rows:
-            return _questions(2, 0, np.zeros(0), [[], [], [], []])
-        number = chunk["chunk"][0].as_py()
+            return _questions(2, 0, Distinct(np.zeros(0, np.uint64), parts))
         chunk, words = _chunk_words(chunk)
         first, keys = _suspects(words, answers, parts)
-        order, present, begins = _by_part(keys, parts)
-        owner = np.searchsorted(words.ends, first, "right")[order]
+        asked = Distinct(keys, parts)
+        first = first[asked.first]
         doc_ids = chunk["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        sent, docs, sizes = [], [], []
-        for a, b in zip(begins[:-1], begins[1:], strict=True) if len(present) else ():
-            at, times = np.unique(owner[a:b], return_counts=True)
-            sent.append(keys[order[a:b]].tobytes())
-            docs.append(doc_ids[at].tobytes())
-            sizes.append(times.astype(np.int32).tobytes())
-        return _questions(2, number, present, [sent, [b""] * len(sent), docs, sizes])
+        docs = doc_ids[np.searchsorted(words.ends, first, "right")]
+        checks = words.runs(first, first + WINDOW_WORDS, SECOND_BASE)
+        return _questions(2, chunk["chunk"][0].as_py(), asked, keys=asked.keys, checks=checks, docs=docs)
 
     return ask
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """One bit per key: whether its block is found elsewhere (step 1), or its window stands earlier (step 2)."""
-    rows = questions.sort_by([("chunk", "ascending")]).to_pylist()
-    first_step = rows[0]["step"] == 1
-    keys = [np.frombuffer(row["keys"], np.uint32 if first_step else np.uint64) for row in rows]
-    every = np.concatenate(keys)
-    if first_step:
-        order = np.argsort(every, kind="stable")
-    else:
-        pairs = [np.repeat(np.frombuffer(r["docs"], np.int64), np.frombuffer(r["sizes"], np.int32)) for r in rows]
-        order = np.lexsort((np.concatenate(pairs), every))
-    new = np.ones(len(every), bool)
-    new[1:] = every[order[1:]] != every[order[:-1]]
-    found = np.empty(len(every), bool)
+    """One bit per key: whether its block is found elsewhere (step 1), or its window stands in an earlier chunk (step 2)."""
+    questions = questions.sort_by([("chunk", "ascending")])
+    first_step = questions["step"][0].as_py() == 1
+
+    def values(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(questions[name].to_pylist()), kind)
+
+    keys = values("keys", np.uint32 if first_step else np.uint64)
+    sizes = [len(piece.as_py()) // keys.itemsize for piece in questions["keys"]]
+    new = np.ones(len(keys), bool)
+    found = np.empty(len(keys), bool)
     if first_step:
-        marks = [np.unpackbits(np.frombuffer(r["marks"], np.uint8), count=len(k)) for r, k in zip(rows, keys, strict=True)]
-        group = np.cumsum(new) - 1
-        indexed = np.bincount(group, np.concatenate(marks)[order])
-        found[order] = ((np.bincount(group) > 1) & (indexed > 0))[group]
+        order = np.argsort(keys, kind="stable")
+        new[1:] = keys[order[1:]] != keys[order[:-1]]
+        begins = np.flatnonzero(new)
+        indexed, again = (
+            np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(questions[name].to_pylist(), sizes, strict=True)])
+            for name in ("indexed", "again")
+        )
+        times = np.diff(np.append(begins, len(keys)))
+        repeated = ((times > 1) | (np.maximum.reduceat(again[order], begins) > 0)) & (np.maximum.reduceat(indexed[order], begins) > 0)
+        found[order] = np.repeat(repeated, times)
     else:
+        checks = values("checks", np.uint64)
+        order = np.lexsort((values("docs", np.int64), checks, keys))
+        new[1:] = (keys[order[1:]] != keys[order[:-1]]) | (checks[order[1:]] != checks[order[:-1]])
         found[order] = ~new
-    ends = np.cumsum(list(map(len, keys)))
-    bits = [np.packbits(found[end - len(k) : end]).tobytes() for end, k in zip(ends, keys, strict=True)]
-    columns = [pa.array([r[name] for r in rows], kind) for name, kind in (("chunk", pa.int64()), ("step", pa.int32()), ("part", pa.int32()))]
-    return pa.table([*columns, _binaries(bits)], ["chunk", "step", "part", "found"])
+    ends = np.cumsum(sizes)
+    bits = [np.packbits(found[end - size : end]).tobytes() for end, size in zip(ends, sizes, strict=True)]
+    return questions.select(["chunk", "step", "part"]).append_column("found", pa.array(bits, pa.binary()))
 
 
 def _remove(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def remove(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, words = _chunk_words(chunk)
         first, keys = _suspects(words, answers, parts)
-        order, _, begins = _by_part(keys, parts)
-        later = first[_answered(answers, 2, order, begins)]
+        asked = Distinct(keys, parts)
+        # Within a chunk only the first of equal windows can be the earliest of all.
+        later = first[(asked.first[asked.number] != np.arange(len(first))) | asked.answered(answers, 2)]
         cover = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(cover, later, 1)
         np.add.at(cover, later + WINDOW_WORDS, -1)
@@ -165,7 +170,7 @@ def _remove(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         for at in np.flatnonzero(removed).tolist():
             texts[at] = _cut(words, gone, int(words.begins[at]), int(words.ends[at]))
         counts = [pa.array(words.ends - words.begins, pa.int64()), pa.array(removed, pa.int64())]
-        return pa.table([chunk["row"], _binaries(texts), *counts], ["row", "text", "n_words", "n_removed"])
+        return pa.table([chunk["row"], pa.array(texts, pa.binary()), *counts], ["row", "text", "n_words", "n_removed"])
 
     return remove
 

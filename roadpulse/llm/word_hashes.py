@@ -18,6 +18,8 @@ _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_VALUES = _BYTE_VALUES[[b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)]]
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+#: For a second hash of the same words, where 64 bits leave too many chance matches.
+SECOND_BASE = 0xA0761D6478BD642F
 
 
 @lru_cache(maxsize=4)
@@ -63,11 +65,11 @@ class Words:
         first = np.flatnonzero(np.arange(len(self.hashes)) + size <= room)
         return first, self.runs(first, first + size)
 
-    def runs(self, first: np.ndarray, past: np.ndarray) -> np.ndarray:
+    def runs(self, first: np.ndarray, past: np.ndarray, base: int = _WORD_BASE) -> np.ndarray:
         """Hashes of the words from ``first`` up to ``past``, element by element."""
         if not len(first):
             return np.zeros(0, np.uint64)
-        return mixed(_run_sums(self.hashes, _WORD_BASE, first, past) + (past - first).astype(np.uint64))
+        return mixed(_run_sums(self.hashes, base, first, past) + (past - first).astype(np.uint64))
 
 
 def hashed_words(texts: list[bytes], lower: bool = False) -> Words:
