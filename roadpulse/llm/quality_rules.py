@@ -3,8 +3,8 @@
 All of it is DataFrame expressions.  Texts that pass the fixed rules get a vector
 of transformed statistics.  For each language and source the minimum covariance
 determinant estimate finds the centre and spread of the tightest three quarters
-of the vectors; texts whose Mahalanobis distance from it is beyond the cutoff are
-rejected.
+of the vectors, drawn towards those of the language the more the fewer texts the
+source has; texts whose Mahalanobis distance from it is beyond the cutoff are rejected.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 #: Share of a group's vectors that the estimate rests on, and how often the subset is refined.
 SUBSET_SHARE, REFINEMENTS = 0.75, 3
-#: Sources with fewer texts in a language share one estimate for that language.
-LEAST_GROUP = 300
+#: A source's estimate is drawn towards its language's, which counts as so many texts.
+LANGUAGE_TEXTS = 300
 #: Squared distance beyond which a text is an outlier.
 CUTOFF = 20.0
 #: Words added to every text's length before rates are taken, so that few words give no extreme rate.
@@ -146,23 +146,33 @@ def with_distance(vectors: DataFrame, estimates: DataFrame, size: int) -> DataFr
     return out.select(*vectors.columns, distance.alias("d"))
 
 
+def drawn_to_language(averages: DataFrame) -> DataFrame:
+    """Averages of each ``part`` of ``n`` texts, mixed with those of its language, which weigh ``LANGUAGE_TEXTS`` texts."""
+    names = [name for name in averages.columns if name not in ("lang", "part", "n")]
+    language = averages.groupBy("lang").agg(*((F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(f"{name}_lang") for name in names))
+    mixed = ((F.col(name) * F.col("n") + F.col(f"{name}_lang") * LANGUAGE_TEXTS) / (F.col("n") + LANGUAGE_TEXTS) for name in names)
+    return averages.join(language, "lang").select("part", *(value.alias(name) for name, value in zip(names, mixed, strict=True)))
+
+
 def robust_estimates(vectors: DataFrame, size: int) -> DataFrame:
-    """Minimum covariance determinant estimate per ``part``, from columns ``x0`` on.
+    """Minimum covariance determinant estimate per ``part``, a source within a ``lang``, from columns ``x0`` on.
 
     The first subset is the nearest to the medians; each refinement takes the
-    vectors nearest to the last estimate, which never enlarges the determinant.
+    vectors nearest to the last estimate.
     """
-    medians = vectors.groupBy("part").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"c{i}") for i in range(size)))
+    centres = [F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"c{i}") for i in range(size)]
+    medians = drawn_to_language(stored(vectors.groupBy("lang", "part").agg(F.count("*").alias("n"), *centres)))
     d = sum(((F.col(f"x{i}") - F.col(f"c{i}")) ** 2 for i in range(size)), F.lit(0.0))
     near = vectors.join(medians, "part").select(*vectors.columns, d.alias("d"))
     for refinement in range(REFINEMENTS):
         limits = near.groupBy("part").agg(F.percentile_approx("d", SUBSET_SHARE, 1000).alias("limit"))
         subset = near.join(limits, "part").where(F.col("d") <= F.col("limit"))
-        moments = subset.groupBy("part").agg(
+        moments = subset.groupBy("lang", "part").agg(
+            F.count("*").alias("n"),
             *(F.avg(f"x{i}").alias(f"m{i}") for i in range(size)),
             *(F.avg(F.col(f"x{j}") * F.col(f"x{i}")).alias(f"p{j}_{i}") for j in range(size) for i in range(j, size)),
         )
-        estimates = stored(spread_factors(moments, size))
+        estimates = stored(spread_factors(drawn_to_language(stored(moments)), size))
         if refinement < REFINEMENTS - 1:
             near = with_distance(vectors, estimates, size)
     return estimates
@@ -172,18 +182,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Statistics and verdict of each document, one row each.
 
     ``kept`` is false if the fixed rules fail or the text is an outlier among the
-    texts of its language and source.  Missing languages and sources are groups of
-    their own; rows that repeat a ``doc_id`` are judged like any other.
+    texts of its language and source; in a small source those of its language count more.
+    Missing languages and sources are groups of their own; rows that repeat a ``doc_id``
+    are judged like any other.
     """
     statistics = stored(text_statistics(docs))
     passed = ~F.col("base_failed")
-    sizes = statistics.groupBy("lang", "source").agg(F.count_if(passed).alias("size"))
-    pooled = F.when(F.col("size") >= LEAST_GROUP, F.col("source"))
-    grouped = statistics.join(sizes, ["lang", "source"]).withColumn("part", F.to_json(F.struct("lang", pooled.alias("source"))))
+    grouped = statistics.withColumn("part", F.to_json(F.struct("lang", "source")))
     values = list(statistic_vector(statistics).values())
     xs = [f"x{i}" for i in range(len(values))]
     vectors = grouped.withColumns(dict(zip(xs, values, strict=True)))
-    estimates = robust_estimates(vectors.where(passed).select("part", *xs), len(xs))
+    estimates = robust_estimates(vectors.where(passed).select("lang", "part", *xs), len(xs))
     judged = with_distance(vectors, estimates, len(xs))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -127,6 +127,23 @@ def test_repeated_passages(docs, rows, nothing, chunk_bytes):
     assert substring_dedup.without_repeats(nothing).count() == 0
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    """Rows that share an id or have none are judged apart."""
+    item = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, item, "a"), (1, "clean", "b"), (None, item, "c"), (None, "clean", "d"), (None, None, "e"), (2, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _passages string").withColumnRenamed("_passages", "mark")
+    benchmark = spark.createDataFrame([("i", item)], "item_id string, text string")
+    for blocks in (1, 100):
+        found = decontamination.benchmark_passages(docs, benchmark, block_windows=blocks).collect()
+        assert sorted((r.n_words, len(r.spans), tuple(r["items"])) for r in found) == [(0, 0, ())] * 2 + [(1, 0, ())] * 2 + [(11, 1, ("i",))] * 2
+    assert {r.mark for r in decontamination.without_contaminated(docs, benchmark).collect()} == {"b", "d", "e", "f"}
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    texts = spark.createDataFrame([(i, "good fine text" if i % 2 else "junk junk spam") for i in range(400)], "doc_id long, text string")
+    model = quality_classifier.fit_quality(texts, labels)
+    mixed = texts.where("doc_id < 2").select(F.lit(None).cast("long").alias("doc_id"), "text")
+    assert [r.text for r in mixed.where(quality_classifier.quality_score(mixed, model) >= 0.3).collect()] == ["good fine text"]
+
+
 def test_near_duplicate_groups(docs, rows, nothing):
     sets = {}
     for doc, text, *_ in rows:
@@ -189,11 +206,29 @@ def test_text_statistics_and_rules(docs, rows, nothing):
         repeated = {k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(5)}
         row = got[doc]
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
         assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
         assert not (row.base_failed and row.kept)
     assert quality_rules.quality_verdicts(nothing).count() == 0
 
 
+def test_outliers_are_rejected_in_large_and_small_sources(spark):
+    """Made-up prose with a few texts of odd make-up, in a large source, a small one and one with nothing else."""
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 9))) for _ in range(500)]
+
+    def prose():
+        return ". ".join(" ".join(draw.choices(words, k=draw.randint(6, 14))).capitalize() for _ in range(8)) + "."
+
+    junk = ["".join(draw.choices("#$%&*", k=6)) for _ in range(90)]
+    rows = [(i, prose(), "en", "large" if i % 20 else "small") for i in range(1200)]
+    rows += [(5000 + i, " ".join(draw.sample(junk, 60)), "en", source) for i, source in enumerate(["large", "small", "junk", "junk"])]
+    got = by_id(quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [got[5000 + i].kept for i in range(4)] == [False] * 4 and not any(got[5000 + i].base_failed for i in range(4))
+    assert sum(got[i].kept for i in range(1200)) > 1170
+
+
 def held_out_accuracy(scored, labels, label):
     held = scored.where("held_out").join(labels, "doc_id")
     return held.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0]
