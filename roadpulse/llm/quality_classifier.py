@@ -168,7 +168,7 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         values = WordValues(shared.value.word_rows)
         for batch in texts:
-            parts = [batch.slice(at, ROWS_AT_A_TIME).to_pylist() for at in range(0, len(batch), ROWS_AT_A_TIME)]
+            parts = (batch.slice(at, ROWS_AT_A_TIME).to_pylist() for at in range(0, len(batch), ROWS_AT_A_TIME))
             scores = [shared.value.scores([text.split() for text in part], values) for part in parts]
             yield pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
 

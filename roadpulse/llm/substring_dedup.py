@@ -27,7 +27,9 @@ WINDOW_WORDS = 20
 #: Length of the index's blocks; a window always holds a whole one.
 BLOCK_WORDS = 10
 #: Bytes of text in a chunk, about; a longer document is a chunk by itself.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 5_000_000
+#: Chunks' worth of hashes in a range; comparing hashes takes less memory than making them.
+RANGE_CHUNKS = 4
 
 _QUESTIONS = "part int, chunk long, step int, keys binary, indexed binary, again binary, checks binary, docs binary"
 _ANSWERS = "chunk long, step int, part int, found binary"
@@ -196,10 +198,10 @@ def without_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """
     text = F.coalesce(docs["text"].cast("string"), F.lit("")).cast("binary")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // chunk_bytes))
+    parts = max(1, -(-size // (RANGE_CHUNKS * chunk_bytes)))
     others = [name for name in docs.columns if name not in ("text", "n_words", "n_removed")]
     chunks = docs.select(
-        F.pmod(F.xxhash64(docs["doc_id"]), F.lit(parts)).alias("chunk"),
+        F.pmod(F.xxhash64(docs["doc_id"]), F.lit(max(1, -(-size // chunk_bytes)))).alias("chunk"),
         docs["doc_id"].cast("long").alias("doc_id"),
         text.alias("text"),
         F.struct(*(docs[name] for name in others)).alias("row"),
