@@ -24,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.plans.workspace import write_and_read
@@ -41,6 +41,9 @@ TEST_PERCENT = 20
 NUM_TREES = 100
 MAX_DEPTH = 5
 FOREST_SEED = 42
+#: Train rows that a task holds while trees are fitted, and the least number of tasks.
+ROWS_PER_TASK, LEAST_TASKS = 100_000, 8
+FOLDS = 3
 
 
 def training_set(accidents: DataFrame, weather: DataFrame, *keep: str) -> DataFrame:
@@ -61,16 +64,17 @@ def missing_severity_rows(accidents: DataFrame, weather: DataFrame) -> DataFrame
     return a.join(w, "ID", "inner")
 
 
+def id_hash(seed: int = SPLIT_SEED) -> Column:
+    """The first eight hex digits of ``md5('<seed>:' || ID)`` as an unsigned integer."""
+    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("ID"))), 1, 8), 16, 10).cast("long")
+
+
 def hash_split(rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> DataFrame:
     """Add ``split``: 'test' when the seeded MD5 of the ID lands in the top percent, else 'train'.
 
-    The first eight hex digits of ``md5('<seed>:' || ID)`` are read as an
-    unsigned integer; all rows of one ID fall on the same side, whatever the
-    partitioning.
+    All rows of one ID fall on the same side, whatever the partitioning.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("ID")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100
-    return rows.withColumn("split", F.when(bucket >= 100 - test_percent, "test").otherwise("train"))
+    return rows.withColumn("split", F.when(id_hash(seed) % 100 >= 100 - test_percent, "test").otherwise("train"))
 
 
 def random_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -204,7 +208,7 @@ def majority_baseline(split_rows: DataFrame, scored_test: DataFrame) -> DataFram
     )
 
 
-def forest_pipeline(severities: Sequence[int], seed: int = FOREST_SEED) -> Pipeline:
+def forest_pipeline(severities: Sequence[int], seed: int = FOREST_SEED, max_depth: int = MAX_DEPTH) -> Pipeline:
     """Indexers, assembler, scaler and the 100-tree forest, as one Spark ML pipeline.
 
     ``severities`` are the values to tell apart.  The forest numbers them in this
@@ -216,7 +220,7 @@ def forest_pipeline(severities: Sequence[int], seed: int = FOREST_SEED) -> Pipel
     assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features_raw")
     scaler = StandardScaler(inputCol="features_raw", outputCol="features", withMean=False, withStd=True)
     forest = RandomForestClassifier(labelCol=CLASS, featuresCol="features", predictionCol="predicted_class",
-                                    numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=seed)
+                                    numTrees=NUM_TREES, maxDepth=max_depth, seed=seed)
     values = ", ".join(f"{float(value)}D" for value in severities)
     named = SQLTransformer(statement=f"SELECT *, array({values})[int(predicted_class)] AS prediction FROM __THIS__")
     return Pipeline(stages=[indexer, assembler, scaler, forest, named])
@@ -237,9 +241,12 @@ class FittedForest:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Rows dealt by ID over all cores and put in order, so that every fit on them samples alike."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallelism, "ID").sortWithinPartitions("ID", LABEL, *CATEGORIES, *READINGS)
+    """Rows dealt by ID over tasks and put in order, so that every fit on them samples alike.
+
+    Trees draw their rows task by task; the number of tasks follows the rows, not the cores.
+    """
+    tasks = max(LEAST_TASKS, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, "ID").sortWithinPartitions("ID", LABEL, *CATEGORIES, *READINGS)
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
@@ -247,7 +254,7 @@ def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
     return next(stage for stage in model.stages if isinstance(stage, RandomForestClassificationModel))
 
 
-def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED) -> FittedForest:
+def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED, max_depth: int = MAX_DEPTH) -> FittedForest:
     """Fit the pipeline on train rows and score test rows (unseen categories are skipped).
 
     The train rows are cached while the stages are fitted (indexing,
@@ -259,7 +266,7 @@ def fit_forest(split_rows: DataFrame, seed: int = FOREST_SEED) -> FittedForest:
     cached = _spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         severities = sorted(row[0] for row in cached.select(LABEL).distinct().collect())
-        model = forest_pipeline(severities, seed).fit(with_class(cached, severities))
+        model = forest_pipeline(severities, seed, max_depth).fit(with_class(cached, severities))
     finally:
         cached.unpersist()
     return FittedForest(model, train, test, model.transform(test))
@@ -303,6 +310,31 @@ def backtest(dated: DataFrame, month: dt.date) -> tuple[dt.date, int, int, int,
     return month, n_train, n_test, reached["n"] or 0, majority_baseline(split, scored).first()["f1"], reached["f1"]
 
 
+def fold_score(split_rows: DataFrame, max_depth: int) -> tuple[int, float | None]:
+    """Scored rows and weighted F1 of a forest fitted on the 'train' rows; nothing without rows on both sides."""
+    if len(split_rows.select("split").distinct().collect()) < 2:
+        return 0, None
+    reached = weighted_f1(fit_forest(split_rows, max_depth=max_depth).predictions).first()
+    return reached["n"] or 0, reached["f1"]
+
+
+def depth_selection(split_rows: DataFrame, depths: Sequence[int]) -> list[tuple[int, int, float | None, bool, float | None]]:
+    """Cross-validate each depth over the train rows, then test the best one on the test rows.
+
+    Gives max_depth, n_scored, mean_f1, whether it was chosen, and the chosen one's F1 on the
+    test rows.  Folds follow the ID's hash, so rows of one ID are never on both sides.
+    """
+    train = split_rows.where(F.col("split") == "train").withColumn("fold", F.floor(id_hash() / 100) % FOLDS)
+    candidates = []
+    for depth in sorted(set(depths)):
+        folds = [fold_score(train.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")), depth) for k in range(FOLDS)]
+        reached = [f1 for _, f1 in folds if f1 is not None]
+        candidates.append((depth, sum(n for n, _ in folds), sum(reached) / len(reached) if reached else None))
+    scored = [(f1, -depth) for depth, _, f1 in candidates if f1 is not None]
+    best = -max(scored)[1] if scored else None
+    return [(*row, row[0] == best, fold_score(split_rows, best)[1] if row[0] == best else None) for row in candidates]
+
+
 def train_and_evaluate(split_rows: DataFrame, seed: int = FOREST_SEED, show: bool = True) -> tuple[FittedForest, DataFrame]:
     """Fit, score and report: n_train, n_test, n_skipped, n_scored and weighted f1."""
     cached = split_rows.persist(StorageLevel.MEMORY_AND_DISK)

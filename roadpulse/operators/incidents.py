@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.parsing import parse_decimal, parse_wall_clock_seconds_ts
+from roadpulse.functions.parsing import duration_minutes, parse_decimal, parse_severity, parse_wall_clock_seconds_ts
 from roadpulse.operators.silver import WEATHER_READINGS
 from roadpulse.sources.bronze import DELIVERY_DATE
 
@@ -56,6 +56,34 @@ def city_and_state_ranking(accidents: DataFrame) -> DataFrame:
     )
 
 
+def busiest_streets(incidents: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` streets with most incidents in every State, with all that tie for the last place.
+
+    A street belongs to its city; NULL is a State or city of its own.
+    """
+    severity = parse_severity(F.col("Severity"))
+    streets = incidents.where("Street IS NOT NULL").groupBy("State", "City", "Street").agg(
+        F.count(F.lit(1)).alias("n_incidents"), F.avg(severity).alias("avg_severity")
+    )
+    ranks = _ranks(streets, "n_incidents", "street_rank", "State").where(F.col("street_rank") <= k)
+    s, r = streets.alias("s"), ranks.alias("r")
+    same = F.col("s.State").eqNullSafe(F.col("r.State")) & (F.col("s.n_incidents") == F.col("r.n_incidents"))
+    return s.join(r, same).select("s.State", "s.City", "s.Street", "r.street_rank", "s.n_incidents", "s.avg_severity")
+
+
+def regional_totals(accidents: DataFrame) -> DataFrame:
+    """Rows, distinct IDs, mean severity and duration of each city, state and country, and of everything."""
+    places = ("Country", "State", "City")
+    rows = accidents.select(*places, "ID", "Severity", duration_minutes(F.col("Start_Time"), F.col("End_Time")).alias("minutes"))
+    totals = rows.rollup(*places).agg(
+        F.grouping_id().alias("_left_out"), F.count(F.lit(1)).alias("nb_accidents"), F.count_distinct("ID").alias("n_incidents"),
+        F.avg("Severity").alias("avg_severity"), F.avg("minutes").alias("avg_duration_min"),
+    )
+    # Each place left out sets a bit, the last one the lowest.
+    level = F.element_at(F.create_map(*map(F.lit, (0, "city", 1, "state", 3, "country", 7, "all"))), F.col("_left_out").cast("int"))
+    return totals.select(level.alias("level"), *places, "nb_accidents", "n_incidents", "avg_severity", "avg_duration_min")
+
+
 def weather_gap_fill(bronze: DataFrame) -> DataFrame:
     """Missing readings taken from the latest earlier complete report of the same station.
 

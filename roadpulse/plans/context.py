@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.operators.incidents import current_incidents
 from roadpulse.operators.silver import silver_accidents, silver_weather
 from roadpulse.plans.workspace import write_and_read
 from roadpulse.sources.bronze import BronzeColumn, bronze_from_records, bronze_layout
@@ -64,6 +65,11 @@ class Deliveries:
     def bronze(self) -> DataFrame:
         return bronze_from_records(self.records, self.accepted, self.layout)
 
+    @cached_property
+    def incidents(self) -> DataFrame:
+        """The latest delivered version of every incident."""
+        return current_incidents(self.bronze)
+
     @cached_property
     def accidents(self) -> DataFrame:
         return silver_accidents(self.bronze)

@@ -159,3 +159,9 @@ def severity_model_backtest(spark: SparkSession, tables_dir: str,
     return spark.createDataFrame(
         results, "test_month date, n_train bigint, n_test bigint, n_scored bigint, baseline_f1 double, f1 double"
     )
+
+
+def severity_model_selection(spark: SparkSession, tables_dir: str, depths: Sequence[int] = (3, 5, 8)) -> DataFrame:
+    """Forests of several depths cross-validated on the train rows, and the best one tested."""
+    results = severity.depth_selection(_written_split(spark, tables_dir), depths)
+    return spark.createDataFrame(results, "max_depth int, n_scored bigint, mean_f1 double, chosen boolean, test_f1 double")

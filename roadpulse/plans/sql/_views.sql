@@ -179,4 +179,34 @@ indexed_split AS (
     LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'State') s ON t."State" = s.value
     LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'Country') k ON t."Country" = k.value
     LEFT JOIN (SELECT value, index FROM category_index WHERE column_name = 'Timezone') z ON t."Timezone" = z.value
+),
+current_incidents AS (
+    SELECT * EXCLUDE (place) FROM (
+        SELECT *,
+            CASE WHEN "ID" IS NULL THEN situation_date ELSE min(situation_date) OVER (PARTITION BY "ID") END AS first_day,
+            CASE WHEN "ID" IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY "ID") END AS n_records,
+            row_number() OVER (PARTITION BY "ID" ORDER BY situation_date DESC,
+                "ID" DESC NULLS LAST, "Source" DESC NULLS LAST, "Severity" DESC NULLS LAST, "Start_Time" DESC NULLS LAST,
+                "End_Time" DESC NULLS LAST, "Start_Lat" DESC NULLS LAST, "Start_Lng" DESC NULLS LAST, "End_Lat" DESC NULLS LAST,
+                "End_Lng" DESC NULLS LAST, "Distance_mi_" DESC NULLS LAST, "Description" DESC NULLS LAST, "Street" DESC NULLS LAST,
+                "City" DESC NULLS LAST, "County" DESC NULLS LAST, "State" DESC NULLS LAST, "Zipcode" DESC NULLS LAST,
+                "Country" DESC NULLS LAST, "Timezone" DESC NULLS LAST, "Airport_Code" DESC NULLS LAST, "Weather_Timestamp" DESC NULLS LAST,
+                "Temperature_F_" DESC NULLS LAST, "Wind_Chill_F_" DESC NULLS LAST, "Humidity_pct_" DESC NULLS LAST, "Pressure_in_" DESC NULLS LAST,
+                "Visibility_mi_" DESC NULLS LAST, "Wind_Direction" DESC NULLS LAST, "Wind_Speed_mph_" DESC NULLS LAST, "Precipitation_in_" DESC NULLS LAST,
+                "Weather_Condition" DESC NULLS LAST, "Sunrise_Sunset" DESC NULLS LAST, "Civil_Twilight" DESC NULLS LAST) AS place
+        FROM bronze
+    ) WHERE "ID" IS NULL OR place = 1
+),
+incident_times AS (
+    SELECT *, CASE WHEN regexp_full_match("Start_Time", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+                   THEN TRY_CAST(substr("Start_Time", 1, 19) AS TIMESTAMP) END AS started,
+              CASE WHEN regexp_full_match("End_Time", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+                   THEN TRY_CAST(substr("End_Time", 1, 19) AS TIMESTAMP) END AS ended,
+              CASE WHEN regexp_matches("Start_Time", '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)')
+                   THEN CAST(try_strptime(substr("Start_Time", 1, 10), '%Y-%m-%d') AS DATE) END AS event_date,
+              CASE WHEN regexp_full_match(regexp_replace("Severity", '^[\s\x00-\x1F\x7F]+|[\s\x00-\x1F\x7F]+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+                   THEN TRY_CAST(regexp_extract(regexp_replace("Severity", '^[\s\x00-\x1F\x7F]+', '', 'g'), '^[+-]?[0-9]+') AS INTEGER) END AS level,
+              CASE WHEN regexp_full_match(trim("Start_Lat"), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim("Start_Lat") AS DOUBLE) END AS lat,
+              CASE WHEN regexp_full_match(trim("Start_Lng"), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim("Start_Lng") AS DOUBLE) END AS lng
+    FROM current_incidents
 )

@@ -1,15 +1 @@
-SELECT * EXCLUDE (place) FROM (
-    SELECT *,
-        CASE WHEN "ID" IS NULL THEN situation_date ELSE min(situation_date) OVER (PARTITION BY "ID") END AS first_day,
-        CASE WHEN "ID" IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY "ID") END AS n_records,
-        row_number() OVER (PARTITION BY "ID" ORDER BY situation_date DESC,
-            "ID" DESC NULLS LAST, "Source" DESC NULLS LAST, "Severity" DESC NULLS LAST, "Start_Time" DESC NULLS LAST,
-            "End_Time" DESC NULLS LAST, "Start_Lat" DESC NULLS LAST, "Start_Lng" DESC NULLS LAST, "End_Lat" DESC NULLS LAST,
-            "End_Lng" DESC NULLS LAST, "Distance_mi_" DESC NULLS LAST, "Description" DESC NULLS LAST, "Street" DESC NULLS LAST,
-            "City" DESC NULLS LAST, "County" DESC NULLS LAST, "State" DESC NULLS LAST, "Zipcode" DESC NULLS LAST,
-            "Country" DESC NULLS LAST, "Timezone" DESC NULLS LAST, "Airport_Code" DESC NULLS LAST, "Weather_Timestamp" DESC NULLS LAST,
-            "Temperature_F_" DESC NULLS LAST, "Wind_Chill_F_" DESC NULLS LAST, "Humidity_pct_" DESC NULLS LAST, "Pressure_in_" DESC NULLS LAST,
-            "Visibility_mi_" DESC NULLS LAST, "Wind_Direction" DESC NULLS LAST, "Wind_Speed_mph_" DESC NULLS LAST, "Precipitation_in_" DESC NULLS LAST,
-            "Weather_Condition" DESC NULLS LAST, "Sunrise_Sunset" DESC NULLS LAST, "Civil_Twilight" DESC NULLS LAST) AS place
-    FROM bronze
-) WHERE "ID" IS NULL OR place = 1
+SELECT * FROM current_incidents
