@@ -16,8 +16,8 @@ _SQL_DIR = resources.files("roadpulse.plans") / "sql"
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
-    return sorted(p.name[:-4] for p in _SQL_DIR.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
+    """Names of the jobs that have a reference statement; streams are started by their callers, so theirs are not among them."""
+    return sorted(p.name[:-4] for p in _SQL_DIR.iterdir() if p.name.endswith(".sql") and not p.name.startswith(("_", "streaming_")))
 
 
 def reference_sql(job: str) -> str:
