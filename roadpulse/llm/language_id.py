@@ -130,15 +130,16 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     size = len(names)
     total = F.aggregate("text_odds", F.lit(0.0), lambda a, x: a + F.exp(x))
     chances = F.transform("text_odds", lambda x: F.exp(x) / F.col("total"))
-    rows = evidence.withColumn("total", total).withColumn("chances", chances).drop("total")
+    judged = evidence.withColumn("total", total).withColumn("chances", chances).drop("total")
 
     def counted(*keys: str) -> DataFrame:
         """Pages in each language by their texts, as one array per key."""
-        sums = rows.groupBy(*keys).agg(*(F.sum(F.col("chances")[i]).alias(f"n{i}") for i in range(size)))
+        sums = judged.groupBy(*keys).agg(*(F.sum(F.col("chances")[i]).alias(f"n{i}") for i in range(size)))
         return sums.select(*keys, F.array(*(f"n{i}" for i in range(size))).alias(f"{keys[0] if keys else 'all'}_pages"))
 
     overall = np.array([max(value or 0.0, 1e-3) for value in counted().first()[0]])
     overall /= overall.sum()
+    rows = judged
     for key in ("suffix", "domain", "host", "declared"):
         rows = rows.join(counted(key), key)
 

@@ -25,9 +25,9 @@ from roadpulse.llm import (
     token_counts,
     toxicity,
 )
-from roadpulse.llm.components import connected_components
 from roadpulse.llm.licence_notices import LicenceNotices, licence_texts
 from roadpulse.llm.queries import byte_vocabulary
+from roadpulse.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row string, label string"
 
@@ -270,6 +270,9 @@ def test_languages_of_pages(spark, docs, nothing):
     assert all(got[i] == ("es" if i % 2 else "de") for i in range(30)) and got[100] == "es" and len(got) == 33
     assert {r.lang for r in language_id.identify_languages(pages, nothing).collect()} == {"und"}
     assert language_id.identify_languages(pages.limit(0), texts).count() == 0
+    # The stored evidence is read once for each level's counts and once for the pages themselves.
+    plan = language_id.identify_languages(pages, texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") <= 5
 
 
 def test_every_labelled_language_is_learned(spark):
