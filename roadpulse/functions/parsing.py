@@ -87,8 +87,3 @@ def duration_minutes(start: Column, end: Column) -> Column:
     s = parse_wall_clock_seconds_ts(start)
     e = parse_wall_clock_seconds_ts(end)
     return F.timestamp_diff("SECOND", s, e).cast("double") / F.lit(60.0)
-
-
-def is_nan_or_null(col: Column) -> Column:
-    """True when a double is NULL or NaN."""
-    return col.isNull() | F.isnan(col)

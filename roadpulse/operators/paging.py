@@ -20,6 +20,7 @@ from roadpulse.plans.workspace import write_and_read
 
 MAX_PAGE_LIMIT = 100
 DEFAULT_PAGE_LIMIT = 10
+DEEPEST_TOP = 10_000
 
 
 class PageRequestError(ValueError):
@@ -57,6 +58,20 @@ def page(numbered_mart: DataFrame, offset: int = 0, limit: int = DEFAULT_PAGE_LI
     return numbered_mart.where((distance > 0) & (distance <= limit)).orderBy("position")
 
 
+def top_page(mart: DataFrame, keys: Sequence[str], offset: int = 0, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """The same page straight from a mart that is not numbered; each task keeps its first rows only and nothing is written.
+
+    Pages beyond ``DEEPEST_TOP`` rows number the mart instead, as one task would have to hold all before them.
+    """
+    check_page_request(offset, limit)
+    if offset > DEEPEST_TOP:
+        return page(numbered(mart, keys), offset, limit)
+    order = [F.col(k).asc_nulls_last() for k in keys]
+    rows = mart.orderBy(*order).offset(offset).limit(limit)
+    place = (F.row_number().over(Window.orderBy(*order)) + offset).cast("long")
+    return rows.select(place.alias("position"), *mart.columns).orderBy("position")
+
+
 def all_pages(numbered_mart: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
     """Every row of a mart from :func:`numbered` with its ``page``, counted from 1, in pages of ``limit`` rows."""
     check_page_request(0, limit)

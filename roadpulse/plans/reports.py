@@ -186,7 +186,7 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _page(spark: SparkSession, tables_dir: str, mart_name: str, page_offset: int, page_limit: int) -> DataFrame:
     paging.check_page_request(page_offset, page_limit)
     mart = build_marts(Deliveries(spark, tables_dir))[mart_name]
-    return paging.page(paging.numbered(mart, marts.MART_KEYS[mart_name]), page_offset, page_limit)
+    return paging.top_page(mart, marts.MART_KEYS[mart_name], page_offset, page_limit)
 
 
 def page_city_weather(spark: SparkSession, tables_dir: str, page_offset: int = 0,

@@ -35,6 +35,15 @@ class BronzeColumn:
     in_every_file: bool = False
 
 
+#: Header names of the feed, for bronze without any accepted delivery.
+FEED_HEADER = (
+    "ID", "Source", "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "End_Lat", "End_Lng", "Distance(mi)",
+    "Description", "Street", "City", "County", "State", "Zipcode", "Country", "Timezone", "Airport_Code", "Weather_Timestamp",
+    "Temperature(F)", "Wind_Chill(F)", "Humidity(%)", "Pressure(in)", "Visibility(mi)", "Wind_Direction", "Wind_Speed(mph)",
+    "Precipitation(in)", "Weather_Condition", "Sunrise_Sunset",
+)
+
+
 def _ordered_layout(first_seen: dict[str, tuple], in_every_file: set[str]) -> list[BronzeColumn]:
     """Columns from {raw header name: (first date, position)}, in first-appearance order."""
     firsts: dict[str, tuple] = {}
@@ -52,7 +61,7 @@ def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
     """Bronze columns in first-appearance order over deliveries sorted by date.
 
     Reads only the distinct header names of the accepted deliveries (a
-    schema-sized list) to the driver.
+    schema-sized list) to the driver.  Without any, the feed's usual columns are taken.
     """
     names = (
         accepted.select(DELIVERY_DATE, F.posexplode("raw_names").alias("pos", "raw_name"))
@@ -60,6 +69,8 @@ def bronze_layout(accepted: DataFrame) -> list[BronzeColumn]:
         .agg(F.min(F.struct(DELIVERY_DATE, "pos")).alias("first"), F.count(F.lit(1)).alias("n_files"))
         .collect()
     )
+    if not names:
+        return [BronzeColumn(clean_header_name(raw), (raw,), True) for raw in FEED_HEADER]
     n_files = accepted.count()
     # An accepted header has each name once, so the count of a name is that of its files.
     return _ordered_layout({r["raw_name"]: (r["first"][DELIVERY_DATE], r["first"]["pos"]) for r in names},

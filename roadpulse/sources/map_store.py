@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadpulse.functions.parsing import parse_decimal
 
@@ -42,6 +43,7 @@ class MapStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.schema: StructType | None = None
 
     def write(self, accidents: DataFrame) -> None:
         """Store silver incidents; those without a readable place lie in a folder of their own."""
@@ -52,6 +54,8 @@ class MapStore:
         # Rows at one place may be many; the ID spreads them, and those without any place, over tasks.
         order = ["lat_square", "lng_square", "place", F.xxhash64("ID", "Start_Time")]
         laid_out = rows.repartitionByRange(*order).sortWithinPartitions("lat_square", "lng_square", "place").drop("place")
+        # Kept for reading, as a store without rows has no file to learn it from.
+        self.schema = laid_out.schema
         laid_out.write.partitionBy("lat_square", "lng_square").parquet(self.path)
 
     def window(self, south: float, north: float, west: float, east: float) -> DataFrame:
@@ -62,5 +66,6 @@ class MapStore:
             return squares & F.col(name).between(low, high)
 
         across = between("lng", west, east) if west <= east else between("lng", west, float("inf")) | between("lng", float("-inf"), east)
-        stored = self.spark.read.parquet(self.path)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        stored = reader.parquet(self.path)
         return stored.where(between("lat", south, north) & across).drop("lat", "lng", "lat_square", "lng_square")

@@ -86,12 +86,17 @@ class BronzeStore:
             raise
 
     def days(self, columns: list[str] | None = None) -> DataFrame | None:
-        """All day partitions as one table (schemas merged), or None when empty."""
-        df = self._read(self.days_path)
-        if df is not None and columns is not None:
-            present = set(df.columns)
-            df = df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
-        return df
+        """All day partitions as one table, or None when there are none.
+
+        With ``columns``, text but for the delivery date, no file is opened to learn its
+        schema, days without a column have NULLs in it, and an empty store gives no rows.
+        """
+        if columns is None:
+            return self._read(self.days_path)
+        fields = [T.StructField(c, T.StringType()) for c in columns if c != DELIVERY_DATE]
+        schema = T.StructType([*fields, T.StructField(DELIVERY_DATE, T.DateType())])
+        days = self._read(self.days_path, schema)
+        return (self.spark.createDataFrame([], schema) if days is None else days).select(*columns)
 
     def days_between(self, first: dt.date, last: dt.date, columns: list[str] | None = None) -> DataFrame | None:
         """Day partitions with ``first <= situation_date <= last``; others are not read."""
@@ -158,21 +163,21 @@ class BronzeStore:
 
     def replace_days(self, bronze: DataFrame, days: list[dt.date]) -> None:
         """Write the partitions of ``days`` anew, without a log entry."""
+        stored = self.days()
+        held = [] if stored is None else stored.where(F.col(DELIVERY_DATE).isin(days)).select(DELIVERY_DATE).distinct().collect()
         rows = bronze.where(F.col(DELIVERY_DATE).isin(days)).hint("rebalance", DELIVERY_DATE)
         (rows.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(DELIVERY_DATE)
              .parquet(self.days_path))
-        self._empty_days(rows, days)
+        self._empty_days(rows, [row[0] for row in held])
 
-    def _empty_days(self, rows: DataFrame, days: list[dt.date]) -> None:
-        """Replace the stored partitions of ``days`` that have no rows any more, which the day write leaves alone."""
-        stored = self.days()
-        if stored is None:
+    def _empty_days(self, rows: DataFrame, held: list[dt.date]) -> None:
+        """Replace the partitions ``held`` before that have no rows any more, which the day write leaves alone."""
+        if not held:
             return
-        held = {r[0] for r in stored.where(F.col(DELIVERY_DATE).isin(days)).select(DELIVERY_DATE).distinct().collect()}
-        filled = {r[0] for r in rows.select(DELIVERY_DATE).distinct().collect()}
-        for day in sorted(held - filled):
+        filled = {r[0] for r in rows.where(F.col(DELIVERY_DATE).isin(held)).select(DELIVERY_DATE).distinct().collect()}
+        for day in sorted(set(held) - filled):
             nothing = rows.limit(0).drop(DELIVERY_DATE)
             nothing.write.mode("overwrite").parquet(f"{self.days_path}/{DELIVERY_DATE}={day.isoformat()}")
 

@@ -82,10 +82,12 @@ class BronzeStream:
 
     def _loaded_before(self, epoch_id: int) -> DataFrame | None:
         try:
-            loaded = self.spark.read.parquet(self.loaded_path)
+            loaded = self.spark.read.schema("file_name string, situation_date date, epoch_id long").parquet(self.loaded_path)
             loaded.schema
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         return loaded.where(F.col("epoch_id") < epoch_id).select("file_name")
 
     def land_batch(self, arrivals: DataFrame, epoch_id: int) -> None:
@@ -130,7 +132,7 @@ class BronzeStream:
 
     def rejected(self) -> DataFrame:
         """Each rejected file once, with the reason and the number of the batch in which it first arrived."""
-        reports = self.spark.read.parquet(self.rejected_path)
+        reports = self.spark.read.schema("file_name string, received_at timestamp_ntz, reason string, epoch_id long").parquet(self.rejected_path)
         return reports.groupBy("file_name").agg(
             F.min_by("reason", "epoch_id").alias("reason"), F.min("epoch_id").cast("long").alias("batch_id")
         )
