@@ -24,9 +24,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.paging import numbered
 from roadpulse.plans.workspace import write_and_read
 
 log = logging.getLogger(__name__)
@@ -78,24 +79,25 @@ def hash_split(rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST
 
 
 def random_split(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``split`` from a seeded random 80/20 draw per row (depends on partitioning)."""
-    train, test = rows.randomSplit([0.8, 0.2], seed=seed)
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    """Add ``split`` from one seeded random 80/20 draw per row (depends on partitioning)."""
+    return rows.withColumn("split", F.when(F.rand(seed) < 0.8, "train").otherwise("test"))
 
 
 def category_index(train: DataFrame) -> DataFrame:
     """Index of each categorical value: 0 for the most frequent among train rows.
 
     Ties go to the smaller value in code point order.  Columns: column_name,
-    value, index, n_rows.
+    value, index, n_rows.  All values are sorted and numbered together over
+    range partitions, so no task ranks a whole column.
     """
     pairs = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORIES
     ])).alias("p")).select("p.*")
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value").asc())
-    return counts.select(
-        "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("index"), "n_rows"
+    places = numbered(counts.withColumn("_rarity", -F.col("n_rows")), ["column_name", "_rarity", "value"])
+    first = places.groupBy("column_name").agg(F.min("position").alias("_first"))
+    return places.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", (F.col("position") - F.col("_first")).cast("int").alias("index"), "n_rows"
     )
 
 

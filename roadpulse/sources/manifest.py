@@ -132,14 +132,18 @@ def accepted_deliveries(delivery_files: DataFrame, with_newest: bool = True) ->
 
 
 def load_manifest(delivery_files: DataFrame) -> DataFrame:
-    """What a load does with each listed file: file_name, received_at, situation_date, accepted and reason.
+    """What a load does with each listed file: file_name, received_at, situation_date, accepted, reason and header.
 
     Unlike :func:`delivery_manifest`, a header collision rejects a file too.
     """
-    collided = header_collisions(delivery_files).distinct().select("file_name", F.lit(REASON_HEADER_COLLISION).alias("_collision"))
-    judged = delivery_manifest(delivery_files).join(collided, "file_name", "left")
-    reason = F.coalesce("reason", "_collision")
-    return judged.select("file_name", "received_at", "situation_date", reason.isNull().alias("accepted"), reason.alias("reason"))
+    headers = delivery_files.groupBy("file_name").agg(
+        F.max(has_collision(F.col("header"))).alias("_collides"), F.max_by("header", "received_at").alias("header")
+    )
+    judged = delivery_manifest(delivery_files).join(headers, "file_name")
+    reason = F.coalesce("reason", F.when(F.col("_collides"), F.lit(REASON_HEADER_COLLISION)))
+    return judged.select(
+        "file_name", "received_at", "situation_date", reason.isNull().alias("accepted"), reason.alias("reason"), "header"
+    )
 
 
 def rejected_deliveries(delivery_files: DataFrame, records: DataFrame) -> DataFrame:

@@ -39,6 +39,15 @@ LOG_SCHEMA = T.StructType([
     T.StructField("status", T.StringType(), True),
 ])
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("situation_date", T.DateType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("header", T.StringType()),
+])
+
 STATUS_COMMITTED = "committed"
 STATUS_FAILED = "failed"
 
@@ -109,8 +118,8 @@ class BronzeStore:
         return self._read(self.snapshot_path)
 
     def manifest(self) -> DataFrame | None:
-        """The files that the last load listed, with the reasons of rejected ones."""
-        return self._read(self.manifest_path)
+        """The files that the last load listed, with their headers and the reasons of rejected ones."""
+        return self._read(self.manifest_path, MANIFEST_SCHEMA)
 
     def log(self) -> DataFrame:
         """One row per attempt: its latest event wins (an end beats a start)."""
@@ -161,24 +170,29 @@ class BronzeStore:
         self.append_log([(a, d, s, _now(), STATUS_COMMITTED) for a, d, s, _, _ in attempts])
         return days
 
+    def _first_files(self, days: Iterable[dt.date]) -> dict[dt.date, str]:
+        """One file name of each of ``days`` that has rows; a write gives a day's files new names."""
+        stored = self._read(self.days_path, T.StructType([T.StructField(DELIVERY_DATE, T.DateType())]))
+        if stored is None or not days:
+            return {}
+        named = stored.where(F.col(DELIVERY_DATE).isin(list(days))).select(DELIVERY_DATE, F.col("_metadata.file_name").alias("name"))
+        return {row[0]: row[1] for row in named.groupBy(DELIVERY_DATE).agg(F.min("name")).collect()}
+
     def replace_days(self, bronze: DataFrame, days: list[dt.date]) -> None:
-        """Write the partitions of ``days`` anew, without a log entry."""
-        stored = self.days()
-        held = [] if stored is None else stored.where(F.col(DELIVERY_DATE).isin(days)).select(DELIVERY_DATE).distinct().collect()
+        """Write the partitions of ``days`` anew, without a log entry.
+
+        The write leaves days without rows alone.  Those that still have
+        their earlier files are emptied after it.
+        """
+        before = self._first_files(days)
         rows = bronze.where(F.col(DELIVERY_DATE).isin(days)).hint("rebalance", DELIVERY_DATE)
         (rows.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(DELIVERY_DATE)
              .parquet(self.days_path))
-        self._empty_days(rows, [row[0] for row in held])
-
-    def _empty_days(self, rows: DataFrame, held: list[dt.date]) -> None:
-        """Replace the partitions ``held`` before that have no rows any more, which the day write leaves alone."""
-        if not held:
-            return
-        filled = {r[0] for r in rows.where(F.col(DELIVERY_DATE).isin(held)).select(DELIVERY_DATE).distinct().collect()}
-        for day in sorted(set(held) - filled):
-            nothing = rows.limit(0).drop(DELIVERY_DATE)
+        after = self._first_files(before)
+        for day in sorted(day for day, name in before.items() if after.get(day) == name):
+            nothing = self.spark.createDataFrame([], rows.drop(DELIVERY_DATE).schema)
             nothing.write.mode("overwrite").parquet(f"{self.days_path}/{DELIVERY_DATE}={day.isoformat()}")
 
     def refresh_snapshot(self, as_of: dt.date, columns: list[str] | None = None) -> None:

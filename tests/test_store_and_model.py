@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,54 @@ def test_landing_folder_is_loaded_and_continued(spark, tmp_path):
     assert store.log().count() == 3
 
 
+def test_landing_load_opens_only_files_that_came_since(spark, tmp_path):
+    # Made-up deliveries; the first one's text changes while its arrival time stays, which only a read would notice.
+    first = tmp_path / "01-01-2024.csv"
+    first.write_text("ID\nA-1\n")
+    (tmp_path / "02-01-2024.csv").write_text("ID\nA-2\n")
+    (tmp_path / "copy+[1].csv").write_text("ID\nA-9\n")
+    root = new_run_dir(spark, "test-bronze")
+    ingest.load_landing_folder(spark, str(tmp_path), root)
+    arrived = first.stat().st_mtime_ns
+    first.write_text("Other\nB-1\n")
+    os.utime(first, ns=(arrived, arrived))
+    (tmp_path / "03-01-2024.csv").write_text("ID,City\nA-3,Troy\n")
+    manifest = {r.file_name: r.header for r in ingest.load_landing_folder(spark, str(tmp_path), root).collect()}
+    assert manifest == {"01-01-2024.csv": "ID", "02-01-2024.csv": "ID", "03-01-2024.csv": "ID,City", "copy+[1].csv": "ID"}
+    assert _multiset(BronzeStore(spark, root).days(["ID", "City"])) == [("A-1", ""), ("A-2", ""), ("A-3", "Troy")]
+
+
+def test_written_day_without_rows_is_emptied(spark):
+    store = BronzeStore(spark, new_run_dir(spark, "test-bronze"))
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    rows = spark.createDataFrame([("A-1", days[0]), ("A-2", days[1]), ("A-3", days[2])], "ID string, situation_date date")
+    store.write_days(rows, days)
+    store.write_days(rows.where("ID = 'A-2'"), days[:2])
+    assert _multiset(store.days(["ID"])) == [("A-2",), ("A-3",)]
+    store.write_days(rows.limit(0), days)
+    assert _multiset(store.days(["ID"])) == []
+
+
+def test_category_values_are_numbered_per_column(spark):
+    train = spark.createDataFrame([
+        ("Troy", "NY", "US", "US/Eastern"), ("Troy", "OH", "US", "US/Eastern"), ("Avon", "NY", "US", "US/Eastern"),
+        ("Bath", "ME", "US", "US/Central"),
+    ], "City string, State string, Country string, Timezone string")
+    got = {(r.column_name, r.value): (r["index"], r.n_rows) for r in severity.category_index(train).collect()}
+    assert got == {
+        ("City", "Troy"): (0, 2), ("City", "Avon"): (1, 1), ("City", "Bath"): (2, 1),
+        ("State", "NY"): (0, 2), ("State", "ME"): (1, 1), ("State", "OH"): (2, 1),
+        ("Country", "US"): (0, 4), ("Timezone", "US/Eastern"): (0, 3), ("Timezone", "US/Central"): (1, 1),
+    }
+
+
+def test_random_split_keeps_every_row_once(spark):
+    rows = spark.range(20_000).repartition(7)
+    split = severity.random_split(rows)
+    assert split.select("id").distinct().count() == split.count() == 20_000
+    assert 0.18 < split.where("split = 'test'").count() / 20_000 < 0.22
+
+
 def test_late_day_reload_touches_only_that_day(spark, small_dir):
     d = Deliveries(spark, small_dir)
     counts = {r.situation_date: r.n_rows for r in ingest.bronze_day_reload(spark, small_dir, "2024-01-14").collect()}
