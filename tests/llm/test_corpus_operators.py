@@ -247,6 +247,21 @@ def test_classifiers_on_held_out_documents(spark, medium_dir, docs, nothing):
         assert report(nothing, labels).count() == 0
 
 
+def test_toxic_texts_rank_first_in_every_language(spark):
+    """Held-out toxic texts outscore clean ones of their language, and few clean ones are called toxic."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    texts, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    report = toxicity.toxicity_report(texts, labels).where("held_out")
+    held = report.join(labels.select("doc_id", "toxic"), "doc_id").join(texts.select("doc_id", "lang"), "doc_id").toPandas()
+    for lang, group in held.dropna().groupby("lang"):
+        toxic = group["toxic"] == 1
+        n_toxic, n_clean = toxic.sum(), (~toxic).sum()
+        outscored = group["score"].rank()[toxic].sum() - n_toxic * (n_toxic + 1) / 2
+        assert outscored / (n_toxic * n_clean) > 0.95, lang
+        assert group["predicted"][toxic].mean() > 0.85, lang
+        assert group["predicted"][~toxic].mean() < 0.05, lang
+
+
 def test_quality_scores_keep_the_share_of_good_labels_when_sampled(spark):
     """Texts that say nothing of their quality score as often good as labels are, whatever the sample's size."""
     texts = spark.createDataFrame([(i, "the same words") for i in range(700)], "doc_id long, text string")
