@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.parsing import leading_date, parse_decimal, parse_severity
 from roadpulse.operators.silver import ACCIDENT_REQUIRED, WEATHER_READINGS, WEATHER_REQUIRED, all_present
+from roadpulse.plans.workspace import write_and_read
 
 SILVER_ACCIDENTS = "silver_accidents"
 SILVER_WEATHER = "silver_weather"
@@ -162,16 +163,25 @@ def record_revisions(bronze: DataFrame) -> DataFrame:
     ID, n_rows, n_deliveries, first_delivery, last_delivery,
     n_severity_values and n_end_time_values (distinct non-NULL raw texts)
     and revised (either count above one).
+
+    Most IDs come on one day only.  They are found by their first and last day, so that
+    distinct values are gathered for the few others alone.
     """
-    per_id = bronze.where(F.col("ID").isNotNull()).groupBy("ID").agg(
+    known = bronze.where(F.col("ID").isNotNull()).select("ID", "situation_date", "Severity", "End_Time")
+    spans = known.groupBy("ID").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("situation_date").alias("n_deliveries"),
         F.min("situation_date").alias("first_delivery"),
         F.max("situation_date").alias("last_delivery"),
+    )
+    resent = write_and_read(spans.where("first_delivery < last_delivery"), "resent-ids")
+    values = known.join(resent.select("ID"), "ID", "left_semi").groupBy("ID").agg(
+        F.count_distinct("situation_date").alias("n_deliveries"),
         F.count_distinct("Severity").alias("n_severity_values"),
         F.count_distinct("End_Time").alias("n_end_time_values"),
     )
-    return per_id.where(F.col("n_deliveries") > 1).withColumn(
+    return resent.join(values, "ID").select(
+        "ID", "n_rows", "n_deliveries", "first_delivery", "last_delivery", "n_severity_values", "n_end_time_values"
+    ).withColumn(
         "revised", (F.col("n_severity_values") > 1) | (F.col("n_end_time_values") > 1)
     )
 

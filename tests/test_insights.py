@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import proximity, timelines
+from roadpulse.operators import audits, proximity, timelines
 from roadpulse.plans import insights
 from roadpulse.plans.context import Deliveries
 from roadpulse.plans.workspace import new_run_dir
@@ -178,3 +178,18 @@ def test_bursts_count_each_incident_once_by_arrival(spark):
     got = [tuple(r) for r in bursts(starts_by_hour(bronze), arrivals, 3).collect()]
     assert got == [("X", None, dt.datetime(2024, 1, 1, 5), days[2], 3)]
     assert [r.situation_date for r in bursts(starts_by_hour(bronze), arrivals, 5).collect()] == [days[1]]
+
+
+def test_revisions_gather_distinct_values_of_ids_with_several_days_only(spark, capsys):
+    rows = spark.createDataFrame(
+        [("A", "2024-01-01", "2", "x"), ("A", "2024-01-02", "3", "x"), ("A", "2024-01-02", None, "x"),
+         ("B", "2024-01-01", "2", "x"), ("B", "2024-01-01", "3", "y"), (None, "2024-01-01", "2", "x"), (None, "2024-01-02", "2", "x")],
+        "ID string, situation_date string, Severity string, End_Time string",
+    ).withColumn("situation_date", F.to_date("situation_date"))
+    revisions = audits.record_revisions(rows)
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert [tuple(row) for row in revisions.collect()] == [("A", 3, 2, first, last, 2, 1, True)]
+    capsys.readouterr()
+    revisions.explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.index("Expand") < plan.index("LeftSemi")
