@@ -104,20 +104,27 @@ def resent_incidents(incidents: DataFrame) -> DataFrame:
     Two match if they started within ten minutes and a tenth of a mile of each other and
     share four fifths of the words of their descriptions; matches chain into groups.
     Incidents equal in all of that are one node, so many copies make no pairs.
+    Words stay behind while near nodes are sought in several cubes, and join only the pairs found.
     """
     words = F.array_sort(F.array_distinct(F.filter(F.split(F.lower("Description"), r"[^\p{L}\p{Nd}]+"), lambda word: word != "")))
     rows = write_and_read(located(incidents, words.alias("words")).where("size(words) > 0"), "described")
     same = ["start", "lat", "lng", "x", "y", "z", "words"]
     nodes = write_and_read(rows.groupBy(*same).agg(F.min("ID").alias("node"), F.count(F.lit(1)).alias("n")), "described")
-    placed = nodes.withColumn("size", F.size("words"))
+    placed = nodes.select("node", "start", "lat", "lng", *AXES)
     a = in_near_cubes(placed, RESENT_MILES).select("*", F.explode(_cells_in_reach(F.col("start"), RESENT_SECONDS)).alias("slot")).alias("a")
     b = in_own_cube(placed, RESENT_MILES).withColumn("slot", _own_cell(F.col("start"), RESENT_SECONDS)).alias("b")
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    alike = 100 * shared >= SHARED_WORDS_PERCENT * (F.col("a.size") + F.col("b.size") - shared)
     near = (F.abs(F.col("a.start") - F.col("b.start")) <= RESENT_SECONDS) & (miles_between("a", "b") <= RESENT_MILES)
     meeting = _equal(["cell_x", "cell_y", "cell_z", "slot"]) & (F.col("a.node") < F.col("b.node"))
-    links = a.join(b, meeting & near & alike).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    grouped = nodes.join(connected_components(links), "node", "left").withColumn("first_ID", F.coalesce("component", "node"))
+    pairs = write_and_read(a.join(b, meeting & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "near-pairs")
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("words").alias(f"{side}_words")), side)
+    shared = F.size(F.array_intersect("a_words", "b_words"))
+    alike = 100 * shared >= SHARED_WORDS_PERCENT * (F.size("a_words") + F.size("b_words") - shared)
+    links = pairs.where(alike).select("a", "b")
+    grouped = nodes.select("node", "n").join(connected_components(links), "node", "left").withColumn("first_ID", F.coalesce("component", "node"))
     sizes = grouped.groupBy("first_ID").agg(F.sum("n").alias("group_size")).where("group_size > 1")
-    found = grouped.join(sizes, "first_ID").select(*same, "first_ID", "group_size")
-    return rows.join(found, same).select("ID", "first_ID", "group_size")
+    found = write_and_read(grouped.join(sizes, "first_ID").select("node", "n", "first_ID", "group_size"), "resent-groups")
+    # A node of one incident is named after it; only equal incidents have to be looked up.
+    several = write_and_read(nodes.where("n > 1").drop("n").join(found.drop("n"), "node"), "equal-incidents")
+    alone = found.where("n = 1").select(F.col("node").alias("ID"), "first_ID", "group_size")
+    return alone.unionByName(rows.join(several, same).select("ID", "first_ID", "group_size"))
