@@ -2,6 +2,7 @@
 
 Both tables are stored by delivery day.  For each day that bronze announces, its
 rows go through the same silver rules as in the batch build and replace that day.
+Bronze files hold one day each, so the rows need no shuffle on their way.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ class SilverStream:
         bronze = self.bronze.days(self.bronze_columns)
         if bronze is not None:
             for table, build in TABLES.items():
-                self.store(table).replace_days(build(bronze.where(F.col(DELIVERY_DATE).isin(days)), DELIVERY_DATE), days)
+                self.store(table).replace_days(build(bronze.where(F.col(DELIVERY_DATE).isin(days)), DELIVERY_DATE), days, in_day_files=True)
         announce(self.spark, self.notices, days)
 
     def start(self, notices_per_batch: int = 50, available_now: bool = True) -> StreamingQuery:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.marts import WEATHER_IMPACT_ON_SEVERITY
-from roadpulse.operators.silver import ACCIDENT_TEXT, WEATHER_READINGS
+from roadpulse.operators.silver import ACCIDENT_REQUIRED, ACCIDENT_TEXT, WEATHER_READINGS, WEATHER_REQUIRED
 from roadpulse.plans import ingest, model_jobs, reports
 from roadpulse.plans.context import Deliveries
 from roadpulse.plans.workspace import new_run_dir
@@ -129,3 +129,20 @@ def test_landing_listing_keeps_repeated_header_names(spark, tmp_path: Path):
     (tmp_path / "17-02-2024.csv").write_text("ID,Wind_Speed(mph),Wind Speed(mph)\nA-1,5,\n")
     got = landing_listing(spark, str(tmp_path)).first()
     assert got.header == "ID,Wind_Speed(mph),Wind Speed(mph)"
+
+
+def test_silver_stream_writes_days_without_a_shuffle(spark, tmp_path):
+    columns = [*dict.fromkeys([*ACCIDENT_REQUIRED, *WEATHER_REQUIRED, *WEATHER_READINGS, *ACCIDENT_TEXT, "ID", "Severity", "Distance_mi_", "Weather_Condition"])]
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = spark.range(6).select(*[F.lit("1").alias(name) for name in columns], F.date_add(F.lit(days[0]), (F.col("id") % 2).cast("int")).alias("situation_date"))
+    bronze = BronzeStore(spark, f"{tmp_path}/bronze")
+    bronze.replace_days(rows, days)
+    silver = SilverStream(spark, bronze, f"{tmp_path}/notices", [*columns, "situation_date"], f"{tmp_path}/silver")
+    spark.sparkContext.setJobGroup("silver-days", "")
+    try:
+        silver.update(days)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("silver-days")} == {1}
+    assert silver.table("silver_accidents").count() == silver.table("silver_weather").count() == 6
