@@ -89,6 +89,21 @@ class Side:
             aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n")]
         return self.prepare(rows).groupBy(*by, *self.keys).agg(*aggs)
 
+    @property
+    def by_id(self) -> bool:
+        """Whether groups are those of one ID, which seldom has several rows."""
+        return "ID" in self.keys
+
+    def parts(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Rows to be added up later: sums per group or, where groups hardly ever have several rows, every row by itself."""
+        if not self.by_id:
+            return self.sums(rows, *by)
+        types = dict(rows.dtypes)
+        values = [F.lit(1).cast("long").alias("n_rows")]
+        for m in self.measures:
+            values += [F.col(m).cast("long" if types[m] == "int" else types[m]).alias(f"{m}_sum"), F.col(m).isNotNull().cast("long").alias(f"{m}_n")]
+        return self.prepare(rows).select(*by, *self.keys, *values)
+
     def add_up(self, parts: DataFrame) -> DataFrame:
         """Sums of parts of the rows, put together per group."""
         names = ["n_rows", *(f"{m}_{kind}" for m in self.measures for kind in ("sum", "n"))]

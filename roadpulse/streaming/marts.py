@@ -44,7 +44,8 @@ class MartStream:
             if rows is None:
                 return
             store = BronzeStore(self.spark, f"{self.path}_sums/{side.table}")
-            store.replace_days(side.sums(rows.where(F.col(DELIVERY_DATE).isin(days)), DELIVERY_DATE), days)
+            parts = side.parts(rows.where(F.col(DELIVERY_DATE).isin(days)), DELIVERY_DATE)
+            store.replace_days(parts, days, in_day_files=side.by_id)
             sums.append(store.days())
         if all(parts is not None for parts in sums):
             mart.finish(*(side.add_up(parts) for side, parts in zip(mart.sides, sums, strict=True))).write.mode("overwrite").parquet(self.path)
