@@ -43,9 +43,6 @@ MART_COLUMNS = (
     "nb_accidents", "avg_severity", "avg_temp", "avg_humidity", "total_distance", "avg_duration_min",
 )
 
-TEMPORAL_KEYS = ("event_date", "year", "month", "day", "day_of_week", "is_weekend")
-
-
 def _calendar_parts():
     d = F.col("event_date")
     return [
@@ -129,8 +126,8 @@ def _with_hour(accidents: DataFrame) -> DataFrame:
     return accidents.withColumn("hour", F.hour(parse_local_timestamp(F.col("Start_Time"))).cast("int"))
 
 
-def _with_calendar(accidents: DataFrame) -> DataFrame:
-    return accidents.select("*", *_calendar_parts(), duration_minutes(F.col("Start_Time"), F.col("End_Time")).alias("duration_min"))
+def _with_duration(accidents: DataFrame) -> DataFrame:
+    return accidents.select("*", duration_minutes(F.col("Start_Time"), F.col("End_Time")).alias("duration_min"))
 
 
 def _mean(measure: str) -> Column:
@@ -170,7 +167,8 @@ def _finish_hour_and_state(accidents: DataFrame) -> DataFrame:
 
 def _finish_temporal(accidents: DataFrame) -> DataFrame:
     return accidents.select(
-        *TEMPORAL_KEYS,
+        "event_date",
+        *_calendar_parts(),
         F.col("n_rows").alias("nb_accidents"),
         _mean("Severity").alias("avg_severity"),
         F.col("Distance_mi__sum").alias("total_distance"),
@@ -193,7 +191,7 @@ MARTS = {
     ),
     ACCIDENTS_BY_HOUR_AND_STATE: Mart((Side(_ACCIDENTS, ("State", "hour"), (), _with_hour),), _finish_hour_and_state),
     TEMPORAL_ANALYSIS_ACCIDENTS: Mart(
-        (Side(_ACCIDENTS, TEMPORAL_KEYS, ("Severity", "Distance_mi_", "duration_min"), _with_calendar),), _finish_temporal
+        (Side(_ACCIDENTS, ("event_date",), ("Severity", "Distance_mi_", "duration_min"), _with_duration),), _finish_temporal
     ),
 }
 

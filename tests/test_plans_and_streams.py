@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators.marts import WEATHER_IMPACT_ON_SEVERITY
+from roadpulse.operators.marts import WEATHER_IMPACT_ON_SEVERITY, temporal_analysis_accidents
 from roadpulse.operators.silver import ACCIDENT_REQUIRED, ACCIDENT_TEXT, WEATHER_READINGS, WEATHER_REQUIRED
 from roadpulse.plans import ingest, model_jobs, reports
 from roadpulse.plans.context import Deliveries
@@ -146,3 +147,14 @@ def test_silver_stream_writes_days_without_a_shuffle(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("silver-days")} == {1}
     assert silver.table("silver_accidents").count() == silver.table("silver_weather").count() == 6
+
+
+def test_temporal_mart_groups_by_date_and_names_its_parts_afterwards(spark):
+    start, end = "2024-03-02 10:00:00", "2024-03-02 10:30:00"
+    rows = [(2, start, end, 1.5, dt.date(2024, 3, 2)), (3, start, end, 0.5, dt.date(2024, 3, 2)), (1, "x", end, 1.0, None)]
+    mart = temporal_analysis_accidents(spark.createDataFrame(rows, "Severity int, Start_Time string, End_Time string, Distance_mi_ double, event_date date"))
+    grouped = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", _plan(mart))
+    assert grouped and all(re.fullmatch(r"event_date#\d+", keys) for keys in grouped)
+    assert sorted(map(tuple, mart.collect()), key=str) == [
+        (None, None, None, None, None, False, 1, 1.0, 1.0, None), (dt.date(2024, 3, 2), 2024, 3, 2, "Saturday", True, 2, 2.5, 2.0, 30.0),
+    ]
