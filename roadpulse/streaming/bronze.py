@@ -106,7 +106,8 @@ class BronzeStream:
             local = self.spark.createDataFrame(rows, accepted.schema)
             names = [r["file_name"] for r in rows]
             records = self.read_records(names, arrivals.where(F.col("file_name").isin(names)))
-            bronze = bronze_from_records(records, local, bronze_layout(local))
+            # Spark can't tell how small the list is; without the hint it shuffles the records to join them.
+            bronze = bronze_from_records(records, F.broadcast(local), bronze_layout(local))
             self.store.write_days(bronze, [r[DELIVERY_DATE] for r in rows])
         announce(self.spark, self.notices, [r[DELIVERY_DATE] for r in rows])
         loaded = self.spark.createDataFrame(

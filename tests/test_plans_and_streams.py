@@ -17,7 +17,7 @@ from roadpulse.plans.workspace import new_run_dir
 from roadpulse.sources.bronze import bronze_column_names
 from roadpulse.sources.delivery_csv import read_delivery_csvs
 from roadpulse.sources.store import BronzeStore
-from roadpulse.streaming.bronze import BronzeStream, records_from_table
+from roadpulse.streaming.bronze import LISTING_SCHEMA, BronzeStream, records_from_table
 from roadpulse.streaming.marts import MartStream
 from roadpulse.streaming.silver import SilverStream
 from roadpulse.streaming.updates import announce
@@ -149,6 +149,18 @@ def test_silver_stream_writes_days_without_a_shuffle(spark, tmp_path):
     assert silver.table("silver_accidents").count() == silver.table("silver_weather").count() == 6
 
 
+def test_bronze_stream_joins_records_to_their_files_without_a_shuffle(spark, tmp_path):
+    # Made-up delivery of two records, and a record of a file that isn't in the batch.
+    records = spark.createDataFrame([("A-1", "01-01-2024.csv"), ("A-2", "01-01-2024.csv"), ("A-3", "02-01-2024.csv")], "id string, source_file string")
+    arrivals = spark.createDataFrame([("01-01-2024.csv", dt.datetime(2024, 1, 2), "ID")], LISTING_SCHEMA)
+    stream = BronzeStream(spark, f"{tmp_path}/arrivals", records_from_table(records), str(tmp_path))
+    written = []
+    stream.store.write_days = lambda bronze, days: written.append(bronze)
+    stream.land_batch(arrivals, 0)
+    assert "BroadcastHashJoin" in _plan(written[0]) and "Exchange hashpartitioning" not in _plan(written[0])
+    assert sorted(row.ID for row in written[0].collect()) == ["A-1", "A-2"]
+
+
 def test_temporal_mart_groups_by_date_and_names_its_parts_afterwards(spark):
     start, end = "2024-03-02 10:00:00", "2024-03-02 10:30:00"
     rows = [(2, start, end, 1.5, dt.date(2024, 3, 2)), (3, start, end, 0.5, dt.date(2024, 3, 2)), (1, "x", end, 1.0, None)]
